@@ -129,6 +129,11 @@ def mean_as_double(c: str | Column) -> Column:
     return F.sum(c).cast("double") / F.count(c)
 
 
+def pct_change(new: str | Column, old: str | Column) -> Column:
+    """100 * (new / old - 1), NULL when old is NULL or 0."""
+    return F.lit(100.0) * (F.try_divide(_col(new), _col(old)) - F.lit(1))
+
+
 def area_band(area: str | Column = "floor_area_sqm", width: int = 10) -> Column:
     """Largest multiple of ``width`` not above the area, as a bigint."""
     return (F.floor(_col(area) / F.lit(width)) * F.lit(width)).cast("bigint")

@@ -1,21 +1,15 @@
 """Reference SQL (DuckDB dialect) stating what some queries return.
 
-Each ``<query>.sql`` file beside this module reads the tables as views named
-``resale_raw``, ``town_lookup``, ``storey_bands``, ``report_requests`` and
+The statements read the tables as views named ``resale_raw``,
+``town_lookup``, ``storey_bands``, ``report_requests`` and
 ``landed_csv_lines``. The tests compare the Spark jobs with them.
 """
 
 from __future__ import annotations
 
-from pathlib import Path
-
-HERE = Path(__file__).parent
+from estatekit.oracles.sql import QUERIES
 
 
 def oracle_queries() -> dict[str, str]:
-    """Query name -> SQL text, for every bundled ``.sql`` file."""
-    out = {}
-    for path in sorted(HERE.glob("*.sql")):
-        text = path.read_text()
-        out[path.stem] = text
-    return out
+    """Query name -> DuckDB SQL text."""
+    return dict(QUERIES)

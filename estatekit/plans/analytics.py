@@ -13,7 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from estatekit.functions.columns import area_band, mean_as_double, remaining_lease_years
+from estatekit.functions.columns import (
+    area_band, mean_as_double, pct_change, remaining_lease_years,
+)
 from estatekit.operators.distribution import (
     exact_median, percent_rank_asc, rank_desc,
 )
@@ -53,7 +55,7 @@ def storey_category_premium(wide: DataFrame, base_category: str = "Low") -> Data
            .agg(F.count(F.lit(1)).alias("sales"), F.avg("price_per_sqm").alias("avg_price_per_sqm")))
     base = F.max(F.when(F.col("storey_category") == base_category, F.col("avg_price_per_sqm"))).over(
         Window.partitionBy("year", "flat_type"))
-    return agg.withColumn("premium_pct", F.lit(100.0) * (F.col("avg_price_per_sqm") / base - 1))
+    return agg.withColumn("premium_pct", pct_change(F.col("avg_price_per_sqm"), base))
 
 
 def mature_estate_premium(wide: DataFrame) -> DataFrame:
@@ -63,8 +65,7 @@ def mature_estate_premium(wide: DataFrame) -> DataFrame:
         F.avg(F.when(F.col("is_mature_estate"), F.col("price_per_sqm"))).alias("mature_avg"),
         F.avg(F.when(~F.col("is_mature_estate"), F.col("price_per_sqm"))).alias("non_mature_avg"))
     return (agg.where(F.col("mature_avg").isNotNull() & F.col("non_mature_avg").isNotNull())
-            .withColumn("premium_pct",
-                        F.lit(100.0) * (F.col("mature_avg") / F.col("non_mature_avg") - 1)))
+            .withColumn("premium_pct", pct_change("mature_avg", "non_mature_avg")))
 
 
 def monthly_price_trend(wide: DataFrame) -> DataFrame:
@@ -100,8 +101,7 @@ def yoy_price_change(wide: DataFrame) -> DataFrame:
     w = Window.partitionBy("town", "flat_type").orderBy("year")
     prev = F.when(F.lag("year").over(w) == F.col("year") - 1, F.lag("avg_resale_price").over(w))
     return (agg.withColumn("prev_avg_resale_price", prev)
-            .withColumn("change_pct", F.lit(100.0) * (
-                F.col("avg_resale_price") / F.col("prev_avg_resale_price") - 1)))
+            .withColumn("change_pct", pct_change("avg_resale_price", "prev_avg_resale_price")))
 
 
 def rolling_12m_avg_price(wide: DataFrame, months: int = 12) -> DataFrame:
@@ -206,7 +206,7 @@ def regional_price_spread(wide: DataFrame) -> DataFrame:
     return (towns.groupBy("year", "region").agg(
         F.count(F.lit(1)).alias("towns"), F.min("_avg").alias("min_town_avg"),
         F.max("_avg").alias("max_town_avg"))
-        .withColumn("spread_pct", F.lit(100.0) * (F.col("max_town_avg") / F.col("min_town_avg") - 1)))
+        .withColumn("spread_pct", pct_change("max_town_avg", "min_town_avg")))
 
 
 def area_band_price(wide: DataFrame, width: int = 10) -> DataFrame:
@@ -230,7 +230,7 @@ def price_outliers(wide: DataFrame, min_sales: int = 10, threshold: float = 3.0)
         "_dev", F.abs(F.col("price_per_sqm") - F.col("group_median")))
     mad = exact_median(with_med, keys, "_dev", "_mad").drop("_total").where(F.col("_mad") > 0)
     scored = with_med.join(broadcast_if_small(mad), keys, "inner").withColumn(
-        "robust_z", (F.col("price_per_sqm") - F.col("group_median")) / F.col("_mad"))
+        "robust_z", F.try_divide(F.col("price_per_sqm") - F.col("group_median"), F.col("_mad")))
     return scored.where(F.abs("robust_z") > threshold).select(
         "transaction_id", "town", "flat_type", "year", "price_per_sqm", "group_median", "robust_z")
 
