@@ -50,14 +50,15 @@ def dims(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return mart.dim_regions(towns), mart.dim_property(storeys)
 
 
-def fact(spark: SparkSession, data_dir: str, as_of: str = MART_AS_OF) -> DataFrame:
-    regions, storeys = dims(spark, data_dir)
+def fact(spark: SparkSession, data_dir: str, as_of: str = MART_AS_OF,
+         lookups: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+    regions, storeys = lookups or dims(spark, data_dir)
     return mart.fact_resale(staging(spark, data_dir), regions, storeys, as_of)
 
 
 def wide(spark: SparkSession, data_dir: str, as_of: str = MART_AS_OF) -> DataFrame:
     regions, storeys = dims(spark, data_dir)
-    return mart.wide_sales(fact(spark, data_dir, as_of), regions, storeys)
+    return mart.wide_sales(fact(spark, data_dir, as_of, (regions, storeys)), regions, storeys)
 
 
 # -- keying and the mart ------------------------------------------------------
@@ -164,13 +165,14 @@ approx_price_quantiles_job = _wide_job(analytics.approx_price_quantiles)
 
 
 def monthly_sales_grid_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    regions, _ = dims(spark, data_dir)
-    return analytics.monthly_sales_grid(wide(spark, data_dir), regions, MART_AS_OF)
+    regions, storeys = dims(spark, data_dir)
+    sales = mart.wide_sales(fact(spark, data_dir, MART_AS_OF, (regions, storeys)), regions, storeys)
+    return analytics.monthly_sales_grid(sales, regions, MART_AS_OF)
 
 
 def block_sales_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    regions, _ = dims(spark, data_dir)
-    return analytics.block_sales_summary(fact(spark, data_dir), regions)
+    regions, storeys = dims(spark, data_dir)
+    return analytics.block_sales_summary(fact(spark, data_dir, MART_AS_OF, (regions, storeys)), regions)
 
 
 def lease_decay_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,7 +202,7 @@ def repeat_sales_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from estatekit.plans import models
     regions, storeys = dims(spark, data_dir)
-    frame = models.model_frame(fact(spark, data_dir), regions, storeys)
+    frame = models.model_frame(fact(spark, data_dir, MART_AS_OF, (regions, storeys)), regions, storeys)
     return models.price_model(frame)
 
 

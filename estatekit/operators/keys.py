@@ -42,8 +42,22 @@ def add_fingerprint(df: DataFrame, cols: Sequence[str] = RAW_COLUMNS,
     return df.withColumn(name, fingerprint(cols))
 
 
+# Hot fingerprints found per input plan. Which path numbers a fingerprint
+# never changes the result, so a list found on earlier data stays safe to use.
+_HOT_SEEN: dict[tuple, list[tuple]] = {}
+
+
 def _hot_keys(df: DataFrame, group_cols: Sequence[str], hot_rows: int,
               fraction: float, seed: int) -> list[tuple]:
+    memo = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), tuple(group_cols),
+            hot_rows, fraction, seed)
+    if memo not in _HOT_SEEN:
+        _HOT_SEEN[memo] = _sample_hot_keys(df, group_cols, hot_rows, fraction, seed)
+    return _HOT_SEEN[memo]
+
+
+def _sample_hot_keys(df: DataFrame, group_cols: Sequence[str], hot_rows: int,
+                     fraction: float, seed: int) -> list[tuple]:
     threshold = max(2, int(hot_rows * fraction))
     sampled = (
         df.select(*group_cols)

@@ -11,12 +11,13 @@ first file not yet logged. One writer at a time is assumed.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from estatekit.operators.keys import key_rows, key_snapshot
+from estatekit.operators.keys import key_rows
 from estatekit.schemas import KEYED_COLUMNS, KEYED_SCHEMA, RAW_COLUMNS
 from estatekit.sources import landed
 from estatekit.sources.tables import (
@@ -83,37 +84,74 @@ def landed_files_in_order(lines: DataFrame) -> list[str]:
     return [r["file_name"] for r in names.collect()]
 
 
+def _names_frame(spark: SparkSession, names: list[str]) -> DataFrame:
+    return F.broadcast(spark.createDataFrame([(n,) for n in names], "file_name string"))
+
+
+def ingest_files(spark: SparkSession, lines: DataFrame, names: list[str], paths: dict) -> list[dict]:
+    """Load the named landed files as one batch, in landing order.
+
+    Files lacking a required column are recorded as rejected and load
+    nothing. Accepted files are landed as Parquet snapshots, each keyed over
+    its own rows; a key goes to the earliest file (by landing date, then
+    name) of the batch that holds it, and is appended only if history lacks
+    it. The append is one job, so a stopped batch leaves history unchanged
+    and a rerun loads it whole; the log is written after the append.
+    """
+    if not names:
+        return []
+    batch = lines.join(_names_frame(spark, names), "file_name", "left_semi")
+    checks = {r["file_name"]: bool(r["has_all_columns"])
+              for r in landed.column_positions(batch).select("file_name", "has_all_columns").collect()}
+    accepted = [n for n in names if checks.get(n)]
+    landed_rows: dict[str, int] = {}
+    if accepted:
+        mine = batch.join(_names_frame(spark, accepted), "file_name", "left_semi")
+        for r in landed.land_snapshot_files(mine, paths["landed"]).collect():
+            landed_rows[r["file_name"]] = int(r["row_count"])
+        snapshots = (spark.read.parquet(paths["landed"])
+                     .join(_names_frame(spark, accepted), "file_name", "left_semi")
+                     .select("file_name", *RAW_COLUMNS))
+        keyed = key_rows(snapshots, partition_cols=["file_name"])
+        order = F.struct(landed.file_date(F.col("file_name")), F.col("file_name"))
+        row = F.struct(*KEYED_COLUMNS, F.col("file_name").alias("source"))
+        first = (keyed.groupBy("unique_id").agg(F.min_by(row, order).alias("_r"))
+                 .select("_r.*"))
+        history = ensure_table(spark, paths["history"], HISTORY_SCHEMA)
+        new_rows(first, history).select(*HISTORY_SCHEMA.fieldNames()) \
+            .write.mode("append").parquet(paths["history"])
+    inserted = {r["source"]: int(r["n"]) for r in
+                spark.read.schema(HISTORY_SCHEMA).parquet(paths["history"])
+                .join(_names_frame(spark, names).withColumnRenamed("file_name", "source"),
+                      "source", "left_semi")
+                .groupBy("source").agg(F.count(F.lit(1)).alias("n")).collect()}
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    report = [{"source": n, "accepted": bool(checks.get(n)),
+               "rows_landed": landed_rows.get(n, 0), "rows_inserted": inserted.get(n, 0),
+               "loaded_at": now} for n in names]
+    spark.createDataFrame([tuple(r[f] for f in LOAD_LOG_SCHEMA.fieldNames()) for r in report],
+                          LOAD_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(paths["log"])
+    return report
+
+
 def ingest_landed_file(spark: SparkSession, lines: DataFrame, file_name: str,
                        history_path: str, landing_dir: str, log_path: str) -> dict:
     """Parse, check, land, key and insert one landed file; log the outcome."""
-    mine = lines.where(F.col("file_name") == file_name)
-    positions = landed.column_positions(mine).first()
-    accepted = bool(positions and positions["has_all_columns"])
-    if not accepted:
-        _append_log(spark, log_path, file_name, False, 0, 0)
-        return {"source": file_name, "accepted": False, "rows_landed": 0, "rows_inserted": 0}
-    report = landed.land_snapshot_files(mine, landing_dir).first()
-    rows_landed = int(report["row_count"]) if report else 0
-    snapshot = (spark.read.parquet(landing_dir)
-                .where(F.col("file_name") == file_name).select(*RAW_COLUMNS))
-    inserted = merge_insert_only(spark, history_path, key_snapshot(snapshot), file_name)
-    _append_log(spark, log_path, file_name, True, rows_landed, inserted)
-    return {"source": file_name, "accepted": True, "rows_landed": rows_landed,
-            "rows_inserted": inserted}
+    paths = {"history": history_path, "landed": landing_dir, "log": log_path}
+    ensure_table(spark, history_path, HISTORY_SCHEMA)
+    return ingest_files(spark, lines, [file_name], paths)[0]
 
 
 def ingest_landed_files(spark: SparkSession, lines: DataFrame, work_dir: str) -> DataFrame:
-    """Load every landed file, in landing order, into the insert-only history
-    under ``work_dir`` (``history``, ``landed``, ``load_log``); files already
-    in the log are skipped, so a stopped run resumes where it left off.
-    Returns the history."""
+    """Load every landed file not yet in the load log into the insert-only
+    history under ``work_dir`` (``history``, ``landed``, ``load_log``), in
+    landing order, and return the history. Rerunning it loads nothing new;
+    a stopped run resumes with the files it had not logged."""
     paths = load_paths(work_dir)
     ensure_table(spark, paths["history"], HISTORY_SCHEMA)
     done = logged_sources(spark, paths["log"])
-    for name in landed_files_in_order(lines):
-        if name in done:
-            continue
-        ingest_landed_file(spark, lines, name, paths["history"], paths["landed"], paths["log"])
+    pending = [n for n in landed_files_in_order(lines) if n not in done]
+    ingest_files(spark, lines, pending, paths)
     return read_history(spark, paths["history"])
 
 
@@ -164,19 +202,22 @@ def mirror_latest_snapshot(spark: SparkSession, lines: DataFrame, work_dir: str)
     paths = load_paths(work_dir)
     log_path = f"{paths['mirror']}/_log"
     done = logged_sources(spark, log_path)
-    for name in landed_files_in_order(lines):
-        if name in done:
-            continue
-        mine = lines.where(F.col("file_name") == name)
-        rows = landed.read_landed_csv(mine)
-        feed_row = mine.select(landed.feed_of(F.col("file_name")).alias("feed")).first()
-        positions = landed.column_positions(mine).first()
-        if not (positions and positions["has_all_columns"]):
-            _append_log(spark, log_path, name, False, 0, 0)
-            continue
-        apply_snapshot_to_mirror(spark, paths["mirror"], feed_row["feed"],
-                                 key_snapshot(rows.select(*RAW_COLUMNS)))
-        _append_log(spark, log_path, name, True, 0, 0)
+    pending = [n for n in landed_files_in_order(lines) if n not in done]
+    if pending:
+        batch = lines.join(_names_frame(spark, pending), "file_name", "left_semi")
+        staged = f"{paths['mirror']}/_staged/{uuid.uuid4().hex[:12]}"
+        key_rows(landed.read_landed_csv(batch), partition_cols=["file_name"]) \
+            .write.partitionBy("file_name").parquet(staged)
+        keyed = spark.read.parquet(staged)
+        accepted = {r["file_name"] for r in landed.column_positions(batch)
+                    .where("has_all_columns").select("file_name").collect()}
+        for name in pending:
+            if name in accepted:
+                feed = landed.FEED.search(name).group(1)
+                rows = keyed.where(F.col("file_name") == name).select(
+                    *[F.col(f.name).cast(f.dataType) for f in KEYED_SCHEMA.fields])
+                apply_snapshot_to_mirror(spark, paths["mirror"], feed, rows)
+            _append_log(spark, log_path, name, name in accepted, 0, 0)
     return read_mirror(spark, paths["mirror"])
 
 

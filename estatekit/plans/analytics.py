@@ -20,7 +20,7 @@ from estatekit.operators.distribution import (
     exact_median, percent_rank_asc, rank_desc,
 )
 from estatekit.plans.mart import CALENDAR_START, _date
-from estatekit.sources.tables import broadcast_if_small
+from estatekit.sources.tables import broadcast_if_small, lookup
 
 
 def _share(df: DataFrame, parent: list[str], count: str = "sales") -> DataFrame:
@@ -178,7 +178,7 @@ def price_histogram(wide: DataFrame, width: int = 50000) -> DataFrame:
 
 def block_sales_summary(fact: DataFrame, regions: DataFrame) -> DataFrame:
     """Sales, mean price and first and last sale per town, block and street."""
-    towns = broadcast_if_small(regions.select("town_id", "town"))
+    towns = lookup(regions.select("town_id", "town"))
     return (fact.join(towns, "town_id", "inner")
             .groupBy("town", "block", "street_name").agg(
                 F.count(F.lit(1)).alias("sales"),
@@ -271,7 +271,7 @@ def stratified_sample(fact: DataFrame, fraction: float = 0.01, seed: int = 42,
     sizes = sizes.withColumn("_k", F.round(F.col("_n") * fraction).cast("bigint")).withColumn(
         "_cut", F.least(F.lit(1.0), F.lit(fraction) + F.lit(6.0) * F.sqrt(F.lit(fraction) / F.col("_n"))
                         + F.lit(12.0) / F.col("_n")))
-    cand = drawn.join(broadcast_if_small(sizes), drawn[stratum].eqNullSafe(sizes[stratum])) \
+    cand = drawn.join(lookup(sizes), drawn[stratum].eqNullSafe(sizes[stratum])) \
         .drop(sizes[stratum]).where(F.col("_u") < F.col("_cut"))
     w = Window.partitionBy(stratum).orderBy("_u", key)
     return (cand.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= F.col("_k"))

@@ -14,10 +14,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-# Largest lookup (row count) the jobs broadcast to every task.
-BROADCAST_ROW_LIMIT = 200_000
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -120,11 +116,28 @@ def read_source(spark: SparkSession, name: str, namespace: str | None = None) ->
     return spark.table(f"{namespace}.{name}" if namespace else name)
 
 
+def lookup(df: DataFrame) -> DataFrame:
+    """Mark ``df`` as the lookup side of a join.
+
+    No hint is added: the planner broadcasts a side whose estimated size is
+    below ``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution
+    re-checks the measured size of a shuffled side at run time, so a lookup
+    is broadcast only when it is small and joined by sort-merge otherwise.
+    """
+    return df
+
+
+# Largest side (in rows) that is broadcast on an explicit count.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` when its row count is at most ``limit``.
+    """Broadcast ``df`` when a count shows at most ``limit`` rows.
 
-    Larger inputs are left to the planner (sort-merge join, with adaptive
-    execution free to switch at run time).
+    For derived sides whose size the planner cannot estimate (aggregates of
+    a large input that are small in practice); without the broadcast both
+    sides of the join would be shuffled. Larger inputs are returned as is
+    and joined by sort-merge.
     """
     from pyspark.sql import functions as F
 
