@@ -17,13 +17,15 @@ from estatekit.operators.keys import key_snapshot
 from estatekit.plans import analytics, mart, reports
 from estatekit.schemas import RAW_COLUMNS
 from estatekit.sources.seeds import load_storey_seed, load_town_seed
+from estatekit.sources.tables import spread
 
 # Reporting date the mart is built for over the bundled history.
 MART_AS_OF = "2026-06-30"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spread(df) if name in ("resale_raw", "landed_csv_lines") else df
 
 
 def raw_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -143,3 +143,21 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
 
     n = df.limit(limit + 1).count()
     return F.broadcast(df) if n <= limit else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan whose files give fewer splits than the session has
+    cores (for example one file holding a single large row group) over all
+    cores, so that per-row work such as fingerprinting runs in parallel.
+
+    Rows are hashed on their position in the scan, which spreads even a run
+    of identical rows evenly. Inputs that already split into enough tasks
+    pass through unchanged, so no shuffle is added where the scan is
+    parallel.
+    """
+    from pyspark.sql import functions as F
+
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, F.monotonically_increasing_id())
+    return df
