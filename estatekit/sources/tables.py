@@ -127,22 +127,25 @@ def lookup(df: DataFrame) -> DataFrame:
     return df
 
 
-# Largest side (in rows) that is broadcast on an explicit count.
-BROADCAST_ROW_LIMIT = 1_000_000
+# Largest derived side (in rows) that is gathered and broadcast.
+BROADCAST_ROW_LIMIT = 100_000
 
 
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` when a count shows at most ``limit`` rows.
+    """Compute ``df`` once and broadcast it when it has at most ``limit`` rows.
 
-    For derived sides whose size the planner cannot estimate (aggregates of
-    a large input that are small in practice); without the broadcast both
-    sides of the join would be shuffled. Larger inputs are returned as is
-    and joined by sort-merge.
+    For derived join sides whose size the planner cannot estimate (such as
+    aggregates of a large input that are small in practice): without a
+    broadcast both sides of the join would be shuffled. The side is computed
+    a single time, with at most ``limit + 1`` rows taken, which is also the
+    size check; a larger side is returned as is and joined by sort-merge.
     """
     from pyspark.sql import functions as F
 
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
+    rows = df.limit(limit + 1).collect()
+    if len(rows) <= limit:
+        return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
+    return df
 
 
 def spread(df: DataFrame) -> DataFrame:
