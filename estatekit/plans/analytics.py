@@ -255,24 +255,41 @@ def approx_distinct_addresses(staging: DataFrame, rsd: float = 0.01) -> DataFram
 
 
 def stratified_sample(fact: DataFrame, fraction: float = 0.01, seed: int = 42,
-                      stratum: str = "town_id", key: str = "transaction_id") -> DataFrame:
+                      stratum: str = "town_id", key: str = "transaction_id",
+                      buckets: int = 1024) -> DataFrame:
     """A repeatable sample of ``fraction`` of each stratum.
 
     Every row gets a uniform pseudo-random draw from a hash of the seed and its
-    key. Each stratum keeps its round(fraction * n) smallest draws, so every
-    row is equally likely to be chosen and the stratum sizes are exact. Only
-    rows whose draw lies below a generous per-stratum cut-off (a few standard
-    deviations above ``fraction``) reach the ranking window, so the window sees
-    about ``fraction`` of the data.
+    key, and each stratum keeps its round(fraction * n) smallest draws, so every
+    row is equally likely to be chosen and stratum sizes are exact. The cut
+    is found without ranking a whole stratum: draws below a generous
+    per-stratum bound (a few standard deviations above ``fraction``) are
+    counted in ``buckets`` equal slices; slices wholly below the cut are kept
+    and only the one slice the cut falls in is ranked.
     """
     u = (F.abs(F.xxhash64(F.lit(seed), F.col(key))) % F.lit(1 << 40)) / F.lit(float(1 << 40))
-    drawn = fact.withColumn("_u", u)
-    sizes = drawn.groupBy(stratum).agg(F.count(F.lit(1)).alias("_n"))
-    sizes = sizes.withColumn("_k", F.round(F.col("_n") * fraction).cast("bigint")).withColumn(
-        "_cut", F.least(F.lit(1.0), F.lit(fraction) + F.lit(6.0) * F.sqrt(F.lit(fraction) / F.col("_n"))
-                        + F.lit(12.0) / F.col("_n")))
-    cand = drawn.join(lookup(sizes), drawn[stratum].eqNullSafe(sizes[stratum])) \
-        .drop(sizes[stratum]).where(F.col("_u") < F.col("_cut"))
-    w = Window.partitionBy(stratum).orderBy("_u", key)
-    return (cand.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= F.col("_k"))
-            .drop("_u", "_n", "_k", "_cut", "_r"))
+    skey = F.concat(F.col(stratum).isNull().cast("string"),
+                    F.coalesce(F.col(stratum).cast("string"), F.lit("")))
+    drawn = fact.withColumn("_u", u).withColumn("_s", skey)
+    sizes = (drawn.groupBy("_s").agg(F.count(F.lit(1)).alias("_n"))
+             .withColumn("_k", F.round(F.col("_n") * fraction).cast("bigint"))
+             .withColumn("_cut", F.least(F.lit(1.0), F.lit(fraction)
+                                         + F.lit(6.0) * F.sqrt(F.lit(fraction) / F.col("_n"))
+                                         + F.lit(12.0) / F.col("_n"))))
+    sizes = broadcast_if_small(sizes)
+    cand = (drawn.join(sizes, "_s").where(F.col("_u") < F.col("_cut"))
+            .withColumn("_b", F.least(F.floor(F.col("_u") / F.col("_cut") * buckets).cast("int"),
+                                      F.lit(buckets - 1))))
+    hist = cand.groupBy("_s", "_b", "_k").agg(F.count(F.lit(1)).alias("_c"))
+    before = Window.partitionBy("_s").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    hist = hist.withColumn("_before", F.coalesce(F.sum("_c").over(before), F.lit(0)))
+    hist = broadcast_if_small(hist.select("_s", "_b", "_k", "_c", "_before"))
+    whole = hist.where(F.col("_before") + F.col("_c") <= F.col("_k")).select("_s", "_b")
+    edge = hist.where((F.col("_before") < F.col("_k")) & (F.col("_before") + F.col("_c") > F.col("_k"))) \
+        .select("_s", "_b", (F.col("_k") - F.col("_before")).alias("_need"))
+    kept = cand.join(whole, ["_s", "_b"], "left_semi")
+    w = Window.partitionBy("_s", "_b").orderBy("_u", key)
+    cut = (cand.join(edge, ["_s", "_b"]).withColumn("_r", F.row_number().over(w))
+           .where(F.col("_r") <= F.col("_need")))
+    cols = fact.columns
+    return kept.select(*cols).unionByName(cut.select(*cols))

@@ -135,20 +135,28 @@ def build_mart(spark: SparkSession, history: DataFrame, town_seed: DataFrame,
     storeys = replace_table(dim_property(storey_seed), f"{out}/dim_property")
     regions = replace_table(dim_regions(town_seed), f"{out}/dim_regions")
     fact = fact_resale(staging, regions, storeys, as_of)
-    stored = replace_table(fact.orderBy("date"), f"{out}/fact_resale")
+    # The key breaks ties so that the range partitioner can split a date
+    # holding many sales over several tasks; dates still never decrease.
+    stored = replace_table(fact.orderBy("date", "transaction_id"), f"{out}/fact_resale")
     return {"stg_resale": staging, "dim_date": dates, "dim_property": storeys,
             "dim_regions": regions, "fact_resale": stored}
 
 
-def export_fact_by_month(fact: DataFrame, path: str) -> DataFrame:
+def export_fact_by_month(fact: DataFrame, path: str, tasks_per_month: int = 16) -> DataFrame:
     """Write the fact partitioned by sale year and month, replacing the
-    folder, and report each written partition's rows and total price."""
+    folder, and report each written partition's rows and total price.
+
+    Each month is spread over up to ``tasks_per_month`` writers (by a hash of
+    the key), so a month holding a large share of the sales is not written
+    by one task.
+    """
     spark = fact.sparkSession
+    salt = F.pmod(F.xxhash64("transaction_id"), F.lit(tasks_per_month))
     parts = fact.withColumn("year", F.year("date")).withColumn("month_number", F.month("date"))
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
     try:
-        (parts.repartition("year", "month_number")
+        (parts.repartition("year", "month_number", salt)
          .write.mode("overwrite").partitionBy("year", "month_number").parquet(path))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)

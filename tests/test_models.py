@@ -73,6 +73,22 @@ def test_stratified_sample_bounds(spark, sf):
     k = {r.town_id: r["count"] for r in a.groupBy("town_id").count().collect()}
     for town, size in n.items():
         assert abs(k.get(town, 0) - 0.01 * size) <= 3 * math.sqrt(0.01 * size) + 1
+        assert k.get(town, 0) == math.floor(0.01 * size + 0.5)
+
+
+def test_stratified_sample_picks_smallest_draws(spark):
+    # Made-up strata, one of them NULL, to check the bucketed cut against a
+    # plain sort of the draws.
+    rows = [(f"t{i}", None if i % 7 == 0 else i % 3) for i in range(3000)]
+    fact = spark.createDataFrame(rows, "transaction_id string, town_id long")
+    got = {r.transaction_id for r in analytics.stratified_sample(fact, 0.1, seed=3).collect()}
+    drawn = fact.withColumn("u", (F.abs(F.xxhash64(F.lit(3), F.col("transaction_id"))) % F.lit(1 << 40))
+                            / F.lit(float(1 << 40))).collect()
+    expected = set()
+    for town in {r.town_id for r in drawn}:
+        group = sorted((r.u, r.transaction_id) for r in drawn if r.town_id == town)
+        expected |= {t for _, t in group[:math.floor(0.1 * len(group) + 0.5)]}
+    assert got == expected
 
 
 def test_approx_quantiles_within_bounds(spark, sf):
