@@ -11,6 +11,7 @@ first file not yet logged. One writer at a time is assumed.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,32 @@ LOAD_LOG_SCHEMA = T.StructType([
 ])
 
 
+# Buckets of the history table. History is bucketed by unique_id, so the
+# anti join of each load reads history in place and shuffles only the new
+# snapshot's keys; size it so a bucket stays around a gigabyte.
+HISTORY_BUCKETS = 64
+
+
+def history_table(spark: SparkSession, history_path: str, buckets: int = HISTORY_BUCKETS) -> str:
+    """Register the history at ``history_path`` as a table bucketed by
+    ``unique_id`` (creating it if absent) and return the table's name."""
+    name = "history_" + hashlib.md5(history_path.encode("utf-8")).hexdigest()[:16]
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in HISTORY_SCHEMA.fields)
+    location = history_path.replace("'", "\\'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
+              f"CLUSTERED BY (unique_id) INTO {buckets} BUCKETS LOCATION '{location}'")
+    return name
+
+
+def append_new_rows(spark: SparkSession, history_path: str, rows: DataFrame) -> None:
+    """Append the rows of ``rows`` (history columns) whose ``unique_id`` the
+    history lacks. History is read in place by bucket; only ``rows`` is
+    shuffled."""
+    name = history_table(spark, history_path)
+    fresh = new_rows(rows, spark.table(name)).select(*HISTORY_SCHEMA.fieldNames())
+    fresh.write.insertInto(name)
+
+
 def new_rows(keyed: DataFrame, history: DataFrame) -> DataFrame:
     """Keyed rows whose ``unique_id`` is not in ``history``."""
     return keyed.join(history.select("unique_id"), "unique_id", "left_anti")
@@ -46,19 +73,19 @@ def merge_insert_only(spark: SparkSession, history_path: str, keyed: DataFrame,
                       source: str) -> int:
     """Append rows of ``keyed`` with unseen keys to the history table and
     return how many were inserted. Never updates or deletes."""
-    history = ensure_table(spark, history_path, HISTORY_SCHEMA)
-    fresh = new_rows(keyed.select(*KEYED_COLUMNS), history).withColumn("source", F.lit(source))
-    fresh.write.mode("append").parquet(history_path)
+    append_new_rows(spark, history_path, keyed.select(*KEYED_COLUMNS).withColumn("source", F.lit(source)))
     return rows_from_source(spark, history_path, source)
 
 
 def rows_from_source(spark: SparkSession, history_path: str, source: str) -> int:
     """History rows inserted by ``source``; correct even after a retried load."""
+    history_table(spark, history_path)
     return (spark.read.schema(HISTORY_SCHEMA).parquet(history_path)
             .where(F.col("source") == source).count())
 
 
 def read_history(spark: SparkSession, history_path: str) -> DataFrame:
+    history_table(spark, history_path)
     return spark.read.schema(HISTORY_SCHEMA).parquet(history_path).select(*KEYED_COLUMNS)
 
 
@@ -117,9 +144,7 @@ def ingest_files(spark: SparkSession, lines: DataFrame, names: list[str], paths:
         row = F.struct(*KEYED_COLUMNS, F.col("file_name").alias("source"))
         first = (keyed.groupBy("unique_id").agg(F.min_by(row, order).alias("_r"))
                  .select("_r.*"))
-        history = ensure_table(spark, paths["history"], HISTORY_SCHEMA)
-        new_rows(first, history).select(*HISTORY_SCHEMA.fieldNames()) \
-            .write.mode("append").parquet(paths["history"])
+        append_new_rows(spark, paths["history"], first)
     inserted = {r["source"]: int(r["n"]) for r in
                 spark.read.schema(HISTORY_SCHEMA).parquet(paths["history"])
                 .join(_names_frame(spark, names).withColumnRenamed("file_name", "source"),
@@ -138,7 +163,7 @@ def ingest_landed_file(spark: SparkSession, lines: DataFrame, file_name: str,
                        history_path: str, landing_dir: str, log_path: str) -> dict:
     """Parse, check, land, key and insert one landed file; log the outcome."""
     paths = {"history": history_path, "landed": landing_dir, "log": log_path}
-    ensure_table(spark, history_path, HISTORY_SCHEMA)
+    history_table(spark, history_path)
     return ingest_files(spark, lines, [file_name], paths)[0]
 
 
@@ -148,7 +173,7 @@ def ingest_landed_files(spark: SparkSession, lines: DataFrame, work_dir: str) ->
     landing order, and return the history. Rerunning it loads nothing new;
     a stopped run resumes with the files it had not logged."""
     paths = load_paths(work_dir)
-    ensure_table(spark, paths["history"], HISTORY_SCHEMA)
+    history_table(spark, paths["history"])
     done = logged_sources(spark, paths["log"])
     pending = [n for n in landed_files_in_order(lines) if n not in done]
     ingest_files(spark, lines, pending, paths)

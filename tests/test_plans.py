@@ -56,3 +56,25 @@ def test_stored_fact_is_in_date_order(spark, data_root, workdir):
     for f in sorted(glob.glob(f"{folder}/part-*.parquet")):
         dates.extend(pq.read_table(f, columns=["date"]).column("date").to_pylist())
     assert dates == sorted(dates) and len(dates) == out["fact_resale"].count()
+
+
+def test_history_join_reads_buckets_in_place(spark, data_root, workdir):
+    from estatekit.operators import load
+    raw = jobs.raw_sales(spark, f"{data_root}/sf0.001").select(*jobs.RAW_COLUMNS)
+    history = f"{workdir}/history"
+    load.merge_insert_only(spark, history, jobs.key_snapshot(raw), "first")
+    name = load.history_table(spark, history)
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        plan = load.new_rows(jobs.key_snapshot(raw), spark.table(name))._jdf.queryExecution() \
+            .executedPlan().toString()
+    finally:
+        for k, v in saved.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert "Bucketed: true" in plan
+    scan_side = plan.split("SortMergeJoin")[1]
+    history_branch = scan_side[scan_side.rindex("+- "):]
+    assert "Exchange" not in history_branch
