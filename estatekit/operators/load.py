@@ -38,15 +38,19 @@ LOAD_LOG_SCHEMA = T.StructType([
 ])
 
 
-# Buckets of the history table. History is bucketed by unique_id, so the
-# anti join of each load reads history in place and shuffles only the new
-# snapshot's keys; size it so a bucket stays around a gigabyte.
-HISTORY_BUCKETS = 64
+# History is bucketed by unique_id, so the anti join of each load reads
+# history in place and shuffles only the new snapshot's keys. The bucket
+# count is fixed when a history is created; a cluster sets it with this
+# session setting so that a bucket stays around a gigabyte.
+HISTORY_BUCKETS_SETTING = "spark.estatekit.historyBuckets"
+HISTORY_BUCKETS = 16
 
 
-def history_table(spark: SparkSession, history_path: str, buckets: int = HISTORY_BUCKETS) -> str:
+def history_table(spark: SparkSession, history_path: str, buckets: int | None = None) -> str:
     """Register the history at ``history_path`` as a table bucketed by
     ``unique_id`` (creating it if absent) and return the table's name."""
+    if buckets is None:
+        buckets = int(spark.conf.get(HISTORY_BUCKETS_SETTING, str(HISTORY_BUCKETS)))
     name = "history_" + hashlib.md5(history_path.encode("utf-8")).hexdigest()[:16]
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in HISTORY_SCHEMA.fields)
     location = history_path.replace("'", "\\'")
