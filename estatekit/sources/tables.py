@@ -98,6 +98,15 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return reader.parquet(target)
 
 
+def register_external_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Register (or re-register) catalog table ``name`` over the Parquet files
+    at ``path`` without copying them; dropping the table keeps the files."""
+    location = path.replace("'", "\\'")
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
+    return spark.table(name)
+
+
 def replace_catalog_table(df: DataFrame, name: str) -> None:
     """Replace a session-catalog table (``saveAsTable`` in overwrite mode)."""
     df.write.mode("overwrite").format("parquet").saveAsTable(name)

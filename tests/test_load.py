@@ -138,3 +138,28 @@ def test_file_diff_reconstructs_counts(spark, data_root, folder):
     assert diffs and all(r.change != 0 for r in diffs)
     for r in diffs[:50]:
         assert counts.get((r.file_name, r.row_md5sum), 0) != 0 or r.change < 0
+
+
+def test_read_csv_files_and_external_table(spark, workdir):
+    import os
+    from estatekit.sources.tables import register_external_table
+    folder = f"{workdir}/csv"
+    os.makedirs(folder, exist_ok=True)
+    # A made-up landed file: CRLF line ends, reordered and extra columns,
+    # a zero-padded block, a missing-value token and doubled quotes.
+    header = ["_id", *reversed(RAW_COLUMNS)]
+    line = ["1", "450000", "NA", "1985", "Model A", "90", "04 TO 06", '"x ""q"", y"', "007",
+            "4 ROOM", "BEDOK", "2017-01"]
+    with open(f"{folder}/resale_prices_20260101_001.csv", "w", newline="") as fh:
+        fh.write(",".join(header) + "\r\n" + ",".join(line) + "\r\n")
+    (row,) = landed.read_csv_files(spark, folder).collect()
+    assert (row.block, row.street_name, row.remaining_lease, row.month) == ("007", 'x "q", y', None, "2017-01")
+    with open(f"{folder}/missing.csv", "w") as fh:
+        fh.write("month,town\n2017-01,BEDOK\n")
+    with pytest.raises(ValueError):
+        landed.read_csv_files(spark, f"{folder}/missing.csv")
+    parquet = f"{workdir}/snap"
+    landed.read_csv_files(spark, f"{folder}/resale_prices_20260101_001.csv").write.parquet(parquet)
+    table = register_external_table(spark, "snapshot_external", parquet)
+    assert table.count() == 1
+    assert register_external_table(spark, "snapshot_external", parquet).count() == 1
