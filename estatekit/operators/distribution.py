@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from estatekit.sources.tables import broadcast_if_small
+from estatekit.sources.tables import staged
 
 
 def value_counts(df: DataFrame, group_cols: Sequence[str], value: str) -> DataFrame:
@@ -54,7 +54,7 @@ def rank_desc(df: DataFrame, group_cols: Sequence[str], value: str,
         *group_cols, value, (F.col("_above") + 1).alias(out))
     if max_rank is not None:
         vc = vc.where(F.col(out) <= max_rank)
-        vc = broadcast_if_small(vc)
+        vc = staged(vc)
     return df.join(vc, [*group_cols, value], "inner")
 
 

@@ -20,7 +20,7 @@ from estatekit.operators.distribution import (
     exact_median, percent_rank_asc, rank_desc,
 )
 from estatekit.plans.mart import CALENDAR_START, _date
-from estatekit.sources.tables import broadcast_if_small, lookup
+from estatekit.sources.tables import lookup, staged
 
 
 def _share(df: DataFrame, parent: list[str], count: str = "sales") -> DataFrame:
@@ -226,10 +226,10 @@ def price_outliers(wide: DataFrame, min_sales: int = 10, threshold: float = 3.0)
         "transaction_id", *keys, "price_per_sqm")
     med = exact_median(rows, keys, "price_per_sqm", "group_median").where(
         F.col("_total") >= min_sales).drop("_total")
-    with_med = rows.join(broadcast_if_small(med), keys, "inner").withColumn(
+    with_med = rows.join(staged(med), keys, "inner").withColumn(
         "_dev", F.abs(F.col("price_per_sqm") - F.col("group_median")))
     mad = exact_median(with_med, keys, "_dev", "_mad").drop("_total").where(F.col("_mad") > 0)
-    scored = with_med.join(broadcast_if_small(mad), keys, "inner").withColumn(
+    scored = with_med.join(staged(mad), keys, "inner").withColumn(
         "robust_z", F.try_divide(F.col("price_per_sqm") - F.col("group_median"), F.col("_mad")))
     return scored.where(F.abs("robust_z") > threshold).select(
         "transaction_id", "town", "flat_type", "year", "price_per_sqm", "group_median", "robust_z")
@@ -276,14 +276,14 @@ def stratified_sample(fact: DataFrame, fraction: float = 0.01, seed: int = 42,
              .withColumn("_cut", F.least(F.lit(1.0), F.lit(fraction)
                                          + F.lit(6.0) * F.sqrt(F.lit(fraction) / F.col("_n"))
                                          + F.lit(12.0) / F.col("_n"))))
-    sizes = broadcast_if_small(sizes)
+    sizes = staged(sizes)
     cand = (drawn.join(sizes, "_s").where(F.col("_u") < F.col("_cut"))
             .withColumn("_b", F.least(F.floor(F.col("_u") / F.col("_cut") * buckets).cast("int"),
                                       F.lit(buckets - 1))))
     hist = cand.groupBy("_s", "_b", "_k").agg(F.count(F.lit(1)).alias("_c"))
     before = Window.partitionBy("_s").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     hist = hist.withColumn("_before", F.coalesce(F.sum("_c").over(before), F.lit(0)))
-    hist = broadcast_if_small(hist.select("_s", "_b", "_k", "_c", "_before"))
+    hist = staged(hist.select("_s", "_b", "_k", "_c", "_before"))
     whole = hist.where(F.col("_before") + F.col("_c") <= F.col("_k")).select("_s", "_b")
     edge = hist.where((F.col("_before") < F.col("_k")) & (F.col("_before") + F.col("_c") > F.col("_k"))) \
         .select("_s", "_b", (F.col("_k") - F.col("_before")).alias("_need"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatekit.functions.columns import mean_as_double
-from estatekit.sources.tables import broadcast_if_small
+from estatekit.sources.tables import staged
 
 # Grouping columns of each report a dashboard request can ask for.
 REPORT_GROUPS = {
@@ -97,7 +97,7 @@ def answer_report_requests(wide: DataFrame, requests: DataFrame) -> DataFrame:
                  .agg(F.sum("_sum").alias("_sum"), F.sum("_cnt").alias("_cnt"),
                       F.sum("_rows").alias("_rows"))
                  .withColumn("year", F.lit(-1)))
-    cells = broadcast_if_small(
+    cells = staged(
         cells.unionByName(all_years).withColumnRenamed("year", "_cell_year"))
 
     years = F.array_distinct(F.filter("years", lambda y: y.isNotNull()))

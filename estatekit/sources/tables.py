@@ -136,25 +136,25 @@ def lookup(df: DataFrame) -> DataFrame:
     return df
 
 
-# Largest derived side (in rows) that is gathered and broadcast.
+# Largest landed-file count whose header table is broadcast to the lines.
 BROADCAST_ROW_LIMIT = 100_000
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Compute ``df`` once and broadcast it when it has at most ``limit`` rows.
+def staged(df: DataFrame) -> DataFrame:
+    """Write a derived join side (an aggregate of a large input that is small
+    in practice) to a staging table in the shared folder and read it back.
 
-    For derived join sides whose size the planner cannot estimate (such as
-    aggregates of a large input that are small in practice): without a
-    broadcast both sides of the join would be shuffled. The side is computed
-    a single time, with at most ``limit + 1`` rows taken, which is also the
-    size check; a larger side is returned as is and joined by sort-merge.
+    The side is computed once, its lineage is cut, and the planner sizes it
+    from the written files: it is broadcast when below
+    ``spark.sql.autoBroadcastJoinThreshold`` and joined by sort-merge
+    otherwise. Without this, the planner would estimate the side from its
+    large input and shuffle both sides of the join.
     """
-    from pyspark.sql import functions as F
+    from estatekit.session import run_dir
 
-    rows = df.limit(limit + 1).collect()
-    if len(rows) <= limit:
-        return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
-    return df
+    path = f"{run_dir(df.sparkSession, 'staged')}/part"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def spread(df: DataFrame) -> DataFrame:
