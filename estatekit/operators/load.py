@@ -101,6 +101,12 @@ def logged_sources(spark: SparkSession, log_path: str) -> set[str]:
     return {r["source"] for r in _log(spark, log_path).select("source").distinct().collect()}
 
 
+def record_load(spark: SparkSession, log_path: str, source: str, accepted: bool,
+                landed_rows: int, inserted: int) -> None:
+    """Append one outcome to the load log."""
+    _append_log(spark, log_path, source, accepted, landed_rows, inserted)
+
+
 def _append_log(spark: SparkSession, log_path: str, source: str, accepted: bool,
                 landed_rows: int, inserted: int) -> None:
     row = [(source, accepted, landed_rows, inserted, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]

@@ -163,3 +163,24 @@ def test_read_csv_files_and_external_table(spark, workdir):
     table = register_external_table(spark, "snapshot_external", parquet)
     assert table.count() == 1
     assert register_external_table(spark, "snapshot_external", parquet).count() == 1
+
+
+def test_csv_folder_ingest_matches_lines_ingest(spark, data_root, workdir):
+    import os
+    from estatekit.pipeline import ingest_csv_folder, refresh_mart
+    lines = jobs.lines(spark, f"{data_root}/sf0.001")
+    folder = f"{workdir}/landing"
+    os.makedirs(folder, exist_ok=True)
+    # Write each landed file back out as a CSV file, line by line.
+    for name in load.landed_files_in_order(lines):
+        rows = lines.where(F.col("file_name") == name).orderBy("line_no").select("line").collect()
+        with open(f"{folder}/{name}", "w", newline="") as fh:
+            fh.write("\n".join(r.line for r in rows) + "\n")
+    from_files = ingest_csv_folder(spark, folder, f"{workdir}/from-files")
+    from_lines = load.ingest_landed_files(spark, lines, f"{workdir}/from-lines")
+    assert sorted(r.unique_id for r in from_files.collect()) == sorted(r.unique_id for r in from_lines.collect())
+    assert ingest_csv_folder(spark, folder, f"{workdir}/from-files").count() == from_files.count()
+    data = f"{data_root}/sf0.001"
+    out = refresh_mart(spark, f"{workdir}/from-files", f"{data}/town_lookup.parquet",
+                       f"{data}/storey_bands.parquet", f"{workdir}/mart", as_of="2026-12-21")
+    assert out["fact_resale"].count() > 0
