@@ -48,20 +48,20 @@ _HOT_SEEN: dict[tuple, list[tuple]] = {}
 
 
 def _hot_keys(df: DataFrame, group_cols: Sequence[str], hot_rows: int,
-              fraction: float, seed: int) -> list[tuple]:
+              fraction: float, seed: int, derive=None) -> list[tuple]:
     memo = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), tuple(group_cols),
             hot_rows, fraction, seed)
     if memo not in _HOT_SEEN:
-        _HOT_SEEN[memo] = _sample_hot_keys(df, group_cols, hot_rows, fraction, seed)
+        _HOT_SEEN[memo] = _sample_hot_keys(df, group_cols, hot_rows, fraction, seed, derive)
     return _HOT_SEEN[memo]
 
 
 def _sample_hot_keys(df: DataFrame, group_cols: Sequence[str], hot_rows: int,
-                     fraction: float, seed: int) -> list[tuple]:
+                     fraction: float, seed: int, derive=None) -> list[tuple]:
     threshold = max(2, int(hot_rows * fraction))
+    sample = df.sample(withReplacement=False, fraction=fraction, seed=seed)
     sampled = (
-        df.select(*group_cols)
-        .sample(withReplacement=False, fraction=fraction, seed=seed)
+        (derive(sample) if derive else sample).select(*group_cols)
         .groupBy(*group_cols).count()
         .where(F.col("count") >= threshold)
         .orderBy(F.desc("count"))
@@ -76,16 +76,21 @@ def number_copies(df: DataFrame, key: str = "row_md5sum",
                   counter: str = "row_counter", *,
                   hot_rows: int = HOT_ROWS,
                   sample_fraction: float = HOT_SAMPLE_FRACTION,
-                  seed: int = 7) -> DataFrame:
+                  seed: int = 7, sample_from: DataFrame | None = None,
+                  derive=None) -> DataFrame:
     """Number the rows sharing ``(partition_cols, key)`` 1..k.
 
     Rows are numbered in ``order_cols`` order, so rows that differ but share a
     fingerprint are numbered deterministically; identical rows are
-    interchangeable. The row count never changes.
+    interchangeable. The row count never changes. ``sample_from`` and
+    ``derive`` let the hot-key sample be drawn from the input before the key
+    is computed, so that only sampled rows are fingerprinted.
     """
     group_cols = [*partition_cols, key]
     spec = Window.partitionBy(*group_cols).orderBy(*order_cols)
-    hot = _hot_keys(df, group_cols, hot_rows, sample_fraction, seed) if sample_fraction > 0 else []
+    hot = (_hot_keys(sample_from if sample_from is not None else df, group_cols, hot_rows,
+                     sample_fraction, seed, derive if sample_from is not None else None)
+           if sample_fraction > 0 else [])
     if not hot:
         return df.withColumn(counter, F.row_number().over(spec).cast("bigint"))
 
@@ -125,8 +130,10 @@ def key_rows(df: DataFrame, partition_cols: Sequence[str] = (), **numbering) ->
     (for example one per landed file). Extra columns are carried along.
     """
     extra = [c for c in df.columns if c not in RAW_COLUMNS and c not in partition_cols]
-    fp = add_fingerprint(df.select(*partition_cols, *RAW_COLUMNS, *extra))
-    numbered = number_copies(fp, partition_cols=partition_cols, **numbering)
+    base = df.select(*partition_cols, *RAW_COLUMNS, *extra)
+    fp = add_fingerprint(base)
+    numbered = number_copies(fp, partition_cols=partition_cols, sample_from=base,
+                             derive=add_fingerprint, **numbering)
     typed = [lenient_numeric(c) if c in TYPED_COLUMNS else F.col(c) for c in RAW_COLUMNS]
     return numbered.select(
         *partition_cols,
