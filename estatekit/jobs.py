@@ -372,3 +372,22 @@ def daily_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = daily_refresh(spark, lines(spark, data_dir), run_dir(spark, "daily"), towns, storeys,
                         as_of="2026-12-21")
     return out["fact_resale"]
+
+
+def load_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every landed file into a fresh history and report, per file,
+    whether it was accepted and how many rows it landed and inserted."""
+    from estatekit.operators import load
+    from estatekit.session import run_dir
+    work = run_dir(spark, "load-report")
+    load.ingest_landed_files(spark, lines(spark, data_dir), work)
+    return load.load_report(spark, work).select(
+        F.col("source").alias("file_name"), "accepted", "rows_landed", "rows_inserted")
+
+
+def price_index_by_region_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly repeat-sales index per region (2017-01 = 100 in each region)."""
+    from estatekit.plans import models
+    regions, _ = dims(spark, data_dir)
+    pairs = models.repeat_sale_pairs(mart.in_calendar(staging(spark, data_dir), MART_AS_OF))
+    return models.repeat_sales_index_by(spark, pairs, regions)

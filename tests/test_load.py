@@ -184,3 +184,17 @@ def test_csv_folder_ingest_matches_lines_ingest(spark, data_root, workdir):
     out = refresh_mart(spark, f"{workdir}/from-files", f"{data}/town_lookup.parquet",
                        f"{data}/storey_bands.parquet", f"{workdir}/mart", as_of="2026-12-21")
     assert out["fact_resale"].count() > 0
+
+
+def test_load_report(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    report = jobs.load_report_job(spark, data_dir).collect()
+    checks = {r.file_name: r for r in landed.validate_landed_files(jobs.lines(spark, data_dir)).collect()}
+    assert {r.file_name for r in report} == set(checks)
+    for r in report:
+        if checks[r.file_name].missing_columns:
+            assert not r.accepted and r.rows_landed == 0 and r.rows_inserted == 0
+        else:
+            assert r.accepted and r.rows_landed == checks[r.file_name].data_lines
+    history = jobs.ingest_landed_files_job(spark, data_dir)
+    assert sum(r.rows_inserted for r in report) == history.count()

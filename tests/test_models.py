@@ -121,3 +121,15 @@ def test_town_clusters_cover_lookup_towns(spark, sf):
     regions, _ = jobs.dims(spark, sf)
     assert {r.town for r in out} == {r.town for r in regions.select("town").distinct().collect()}
     assert 1 < len({r.cluster for r in out}) <= 4
+
+
+def test_regional_index_equals_index_of_region_pairs(spark, sf):
+    pairs = jobs.repeat_sale_pairs_job(spark, sf)
+    regions, _ = jobs.dims(spark, sf)
+    got = {(r.region, r.month_start): r["index"]
+           for r in models.repeat_sales_index_by(spark, pairs, regions).collect()}
+    for region in {r.region for r in regions.select("region").distinct().collect()}:
+        towns = [r.town for r in regions.where(F.col("region") == region).select("town").collect()]
+        alone = models.repeat_sales_index(spark, pairs.where(F.col("town").isin(towns))).collect()
+        assert {r.month_start: r["index"] for r in alone} == pytest.approx(
+            {m: v for (g, m), v in got.items() if g == region})
