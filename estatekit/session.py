@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 
 # Settings every job assumes: ANSI casts (bad casts raise unless try_* is used),
 # UTC session time, adaptive execution with skew-join splitting and partition
-# coalescing, and no web UI.
+# coalescing, streaming state in RocksDB (kept on local disk with changelog
+# checkpoints, so state larger than memory is fine), and no web UI.
 DEFAULT_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
@@ -18,6 +19,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
