@@ -24,11 +24,13 @@ MART_AS_OF = "2026-06-30"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One input table of ``data_dir``; sale rows and landed lines are spread over all cores."""
     df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
     return spread(df) if name in ("resale_raw", "landed_csv_lines") else df
 
 
 def raw_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sale row seen in a landed snapshot, as text, with landing and withdrawal dates."""
     return table(spark, data_dir, "resale_raw")
 
 
@@ -38,27 +40,32 @@ def history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The town and storey seeds with declared types."""
     d = data_dir.rstrip("/")
     return (load_town_seed(spark, f"{d}/town_lookup.parquet"),
             load_storey_seed(spark, f"{d}/storey_bands.parquet"))
 
 
 def staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staging view: history with parsed date, storey bounds and lease parts."""
     return mart.stage_resale(history(spark, data_dir))
 
 
 def dims(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The town and storey dimensions built from the seeds."""
     towns, storeys = seeds(spark, data_dir)
     return mart.dim_regions(towns), mart.dim_property(storeys)
 
 
 def fact(spark: SparkSession, data_dir: str, as_of: str = MART_AS_OF,
          lookups: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+    """The sales fact as of ``as_of``; pass ``lookups`` to reuse loaded dimensions."""
     regions, storeys = lookups or dims(spark, data_dir)
     return mart.fact_resale(staging(spark, data_dir), regions, storeys, as_of)
 
 
 def wide(spark: SparkSession, data_dir: str, as_of: str = MART_AS_OF) -> DataFrame:
+    """The fact with year, town, region, mature-estate flag and storey category."""
     regions, storeys = dims(spark, data_dir)
     return mart.wide_sales(fact(spark, data_dir, as_of, (regions, storeys)), regions, storeys)
 
@@ -74,11 +81,13 @@ def key_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_resale_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging exposed as a view over the keyed history (not stored)."""
     from estatekit.sources.tables import expose_view
     return expose_view(staging(spark, data_dir), "stg_resale")
 
 
 def dim_property_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the storey dimension, replacing the previous one."""
     from estatekit.session import run_dir
     from estatekit.sources.tables import replace_table
     _, storeys = seeds(spark, data_dir)
@@ -86,6 +95,7 @@ def dim_property_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_regions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the town dimension, replacing the previous one."""
     from estatekit.session import run_dir
     from estatekit.sources.tables import replace_table
     towns, _ = seeds(spark, data_dir)
@@ -93,14 +103,17 @@ def dim_regions_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_resale_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales fact over the keyed history, as of the mart date."""
     return fact(spark, data_dir)
 
 
 def wide_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The denormalised sales used by every report."""
     return wide(spark, data_dir)
 
 
 def build_mart_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fully refresh staging, dimensions and fact; return the stored fact."""
     from estatekit.session import run_dir
     towns, storeys = seeds(spark, data_dir)
     out = mart.build_mart(spark, history(spark, data_dir), towns, storeys,
@@ -111,26 +124,32 @@ def build_mart_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- average-price reports ----------------------------------------------------
 
 def avg_price_by_flat_type_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average resale price per flat type."""
     return reports.avg_price_by_flat_type(wide(spark, data_dir))
 
 
 def avg_price_by_remaining_lease_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average resale price per lease band within each flat type."""
     return reports.avg_price_by_remaining_lease(wide(spark, data_dir))
 
 
 def avg_price_by_region_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average resale price per region."""
     return reports.avg_price_by_region(wide(spark, data_dir))
 
 
 def avg_price_drilldown_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average resale price per region and, below it, per town."""
     return reports.avg_price_drilldown(wide(spark, data_dir))
 
 
 def avg_price_by_location_and_type_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average resale price per region, town and flat type."""
     return reports.avg_price_by_location_and_type(wide(spark, data_dir))
 
 
 def answer_report_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every logged dashboard request in one batch."""
     return reports.answer_report_requests(wide(spark, data_dir),
                                           table(spark, data_dir, "report_requests"))
 
@@ -138,6 +157,7 @@ def answer_report_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- analyses over the wide sales ----------------------------------------------
 
 def _wide_job(fn):
+    """Wrap an analysis of the wide sales as a job of (spark, data_dir)."""
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
         return fn(wide(spark, data_dir))
     job.__name__ = f"{fn.__name__}_job"
@@ -167,41 +187,49 @@ approx_price_quantiles_job = _wide_job(analytics.approx_price_quantiles)
 
 
 def monthly_sales_grid_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales and mean price for every lookup town and calendar month."""
     regions, storeys = dims(spark, data_dir)
     sales = mart.wide_sales(fact(spark, data_dir, MART_AS_OF, (regions, storeys)), regions, storeys)
     return analytics.monthly_sales_grid(sales, regions, MART_AS_OF)
 
 
 def block_sales_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, mean price and first and last sale per town, block and street."""
     regions, storeys = dims(spark, data_dir)
     return analytics.block_sales_summary(fact(spark, data_dir, MART_AS_OF, (regions, storeys)), regions)
 
 
 def lease_decay_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean price per sqm by whole years of remaining lease, per flat type."""
     return analytics.lease_decay_curve(fact(spark, data_dir))
 
 
 def approx_distinct_addresses_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct addresses sold per town text."""
     return analytics.approx_distinct_addresses(staging(spark, data_dir))
 
 
 def stratified_sample_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable 1% sample of fact sales per town."""
     return analytics.stratified_sample(fact(spark, data_dir), fraction=0.01, seed=42)
 
 
 # -- models -------------------------------------------------------------------
 
 def repeat_sale_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consecutive sales of the same flat with the price change."""
     from estatekit.plans import models
     return models.repeat_sale_pairs(mart.in_calendar(staging(spark, data_dir), MART_AS_OF))
 
 
 def repeat_sales_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly repeat-sales price index, 2017-01 = 100."""
     from estatekit.plans import models
     return models.repeat_sales_index(spark, repeat_sale_pairs_job(spark, data_dir))
 
 
 def price_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted prices of 2026 sales from a model fitted on earlier sales."""
     from estatekit.plans import models
     regions, storeys = dims(spark, data_dir)
     frame = models.model_frame(fact(spark, data_dir, MART_AS_OF, (regions, storeys)), regions, storeys)
@@ -209,6 +237,7 @@ def price_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def town_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Towns grouped by price level, trend and flat mix."""
     from estatekit.plans import models
     return models.town_clusters(wide(spark, data_dir))
 
@@ -216,6 +245,7 @@ def town_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- data quality -------------------------------------------------------------
 
 def raw_value_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing and unparseable values per raw column."""
     from estatekit.plans import quality
     towns, _ = seeds(spark, data_dir)
     return quality.raw_value_quality(raw_sales(spark, data_dir), towns)
@@ -235,6 +265,7 @@ def quarantine_unparseable_rows_job(spark: SparkSession, data_dir: str) -> DataF
 
 
 def unmatched_lookup_values_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Town and storey texts of in-calendar sales that match no lookup row."""
     from estatekit.plans import quality
     regions, storeys = dims(spark, data_dir)
     return quality.unmatched_lookup_values(
@@ -242,29 +273,34 @@ def unmatched_lookup_values_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def seed_duplicate_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lookup keys listed more than once in the seeds."""
     from estatekit.plans import quality
     towns, storeys = seeds(spark, data_dir)
     return quality.seed_duplicate_keys(towns, storeys)
 
 
 def duplicate_sale_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identical sale rows published together in the current snapshot."""
     from estatekit.operators.snapshots import current_snapshot
     from estatekit.plans import quality
     return quality.duplicate_sale_groups(current_snapshot(raw_sales(spark, data_dir)))
 
 
 def fingerprint_collisions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints shared by rows that differ in text."""
     from estatekit.plans import quality
     return quality.fingerprint_collisions(raw_sales(spark, data_dir))
 
 
 def town_text_variants_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw town texts and how they match lookup towns."""
     from estatekit.plans import quality
     towns, _ = seeds(spark, data_dir)
     return quality.town_text_variants(raw_sales(spark, data_dir), towns)
 
 
 def flat_model_variants_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flat-model spellings grouped by case- and space-insensitive form."""
     from estatekit.plans import quality
     return quality.flat_model_variants(raw_sales(spark, data_dir))
 
@@ -272,21 +308,25 @@ def flat_model_variants_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- snapshots ------------------------------------------------------------------
 
 def snapshot_as_of_job(spark: SparkSession, data_dir: str, day: str = "2026-12-31") -> DataFrame:
+    """The published snapshot of ``day``."""
     from estatekit.operators.snapshots import snapshot_as_of
     return snapshot_as_of(raw_sales(spark, data_dir), day)
 
 
 def snapshot_activity_by_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows landed, withdrawn and published per change day."""
     from estatekit.operators.snapshots import snapshot_activity_by_day
     return snapshot_activity_by_day(raw_sales(spark, data_dir))
 
 
 def late_reported_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sale month since 2025: sales, late sales and the largest delay."""
     from estatekit.operators.snapshots import late_reported_sales
     return late_reported_sales(raw_sales(spark, data_dir))
 
 
 def withdrawn_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyed sales of the 2025-12-31 snapshot the current snapshot lacks."""
     from estatekit.operators.snapshots import withdrawn_sales
     return withdrawn_sales(raw_sales(spark, data_dir))
 
@@ -314,6 +354,7 @@ def replay_daily_snapshots_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_incremental_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a stored fact current from newly inserted history rows only."""
     from estatekit.operators.replay import incremental_fact_refresh
     from estatekit.session import run_dir
     regions, storeys = dims(spark, data_dir)
@@ -322,6 +363,7 @@ def fact_incremental_refresh_job(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def export_fact_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the fact partitioned by year and month; report each partition."""
     from estatekit.session import run_dir
     return mart.export_fact_by_month(fact(spark, data_dir), f"{run_dir(spark, 'export')}/fact_by_month")
 
@@ -329,43 +371,51 @@ def export_fact_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- landed files -------------------------------------------------------------
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines of the landed CSV files."""
     return table(spark, data_dir, "landed_csv_lines")
 
 
 def read_landed_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed rows of every accepted landed file."""
     from estatekit.sources import landed
     return landed.read_landed_csv(lines(spark, data_dir))
 
 
 def validate_landed_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Header and line checks of every landed file."""
     from estatekit.sources import landed
     return landed.validate_landed_files(lines(spark, data_dir))
 
 
 def land_snapshot_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land each accepted file as a Parquet snapshot; report row counts."""
     from estatekit.session import run_dir
     from estatekit.sources import landed
     return landed.land_snapshot_files(lines(spark, data_dir), f"{run_dir(spark, 'landing')}/landed")
 
 
 def ingest_landed_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every landed file insert-only into a fresh history; return it."""
     from estatekit.operators import load
     from estatekit.session import run_dir
     return load.ingest_landed_files(spark, lines(spark, data_dir), run_dir(spark, "ingest"))
 
 
 def mirror_latest_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a table equal to each feed's latest snapshot; return it."""
     from estatekit.operators import load
     from estatekit.session import run_dir
     return load.mirror_latest_snapshot(spark, lines(spark, data_dir), run_dir(spark, "mirror"))
 
 
 def snapshot_file_diff_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows added or removed between successive files of a feed."""
     from estatekit.operators.filediff import snapshot_file_diff
     return snapshot_file_diff(lines(spark, data_dir))
 
 
 def daily_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily job (ingest, then mart rebuild) from an empty history."""
     from estatekit.pipeline import daily_refresh
     from estatekit.session import run_dir
     towns, storeys = seeds(spark, data_dir)
