@@ -29,14 +29,28 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(df) if name in ("resale_raw", "landed_csv_lines") else df
 
 
-def raw_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sale row seen in a landed snapshot, as text, with landing and withdrawal dates."""
-    return table(spark, data_dir, "resale_raw")
+def raw_sales(spark: SparkSession, data_dir: str, years=None) -> DataFrame:
+    """Every sale row seen in a landed snapshot, as text, with landing and withdrawal dates.
 
+    With ``years``, only rows whose month text starts with one of them are
+    read. The filter reaches the Parquet scan, and since every copy of a
+    fingerprint shares its month text, keys of the kept rows do not change.
+    """
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/resale_raw.parquet")
+    return spread(df.where(month_in_years(years)) if years else df)
 
-def history(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def month_in_years(years) -> "F.Column":
+    """True when the month text starts with ``YYYY-`` for one of ``years``."""
+    cond = F.lit(False)
+    for y in sorted({int(v) for v in years}):
+        cond = cond | F.col("month").startswith(f"{y:04d}-")
+    return cond
+
+
+def history(spark: SparkSession, data_dir: str, years=None) -> DataFrame:
     """All raw sale rows taken as one snapshot and keyed."""
-    return key_snapshot(raw_sales(spark, data_dir).select(*RAW_COLUMNS))
+    return key_snapshot(raw_sales(spark, data_dir, years).select(*RAW_COLUMNS))
 
 
 def seeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -46,9 +60,9 @@ def seeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
             load_storey_seed(spark, f"{d}/storey_bands.parquet"))
 
 
-def staging(spark: SparkSession, data_dir: str) -> DataFrame:
+def staging(spark: SparkSession, data_dir: str, years=None) -> DataFrame:
     """The staging view: history with parsed date, storey bounds and lease parts."""
-    return mart.stage_resale(history(spark, data_dir))
+    return mart.stage_resale(history(spark, data_dir, years))
 
 
 def dims(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -58,16 +72,17 @@ def dims(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def fact(spark: SparkSession, data_dir: str, as_of: str = MART_AS_OF,
-         lookups: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
-    """The sales fact as of ``as_of``; pass ``lookups`` to reuse loaded dimensions."""
+         lookups: tuple[DataFrame, DataFrame] | None = None, years=None) -> DataFrame:
+    """The sales fact as of ``as_of``; pass ``lookups`` to reuse loaded
+    dimensions and ``years`` to read only those years' sales."""
     regions, storeys = lookups or dims(spark, data_dir)
-    return mart.fact_resale(staging(spark, data_dir), regions, storeys, as_of)
+    return mart.fact_resale(staging(spark, data_dir, years), regions, storeys, as_of)
 
 
-def wide(spark: SparkSession, data_dir: str, as_of: str = MART_AS_OF) -> DataFrame:
+def wide(spark: SparkSession, data_dir: str, as_of: str = MART_AS_OF, years=None) -> DataFrame:
     """The fact with year, town, region, mature-estate flag and storey category."""
     regions, storeys = dims(spark, data_dir)
-    return mart.wide_sales(fact(spark, data_dir, as_of, (regions, storeys)), regions, storeys)
+    return mart.wide_sales(fact(spark, data_dir, as_of, (regions, storeys), years), regions, storeys)
 
 
 # -- keying and the mart ------------------------------------------------------

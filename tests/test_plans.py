@@ -78,3 +78,17 @@ def test_history_join_reads_buckets_in_place(spark, data_root, workdir):
     scan_side = plan.split("SortMergeJoin")[1]
     history_branch = scan_side[scan_side.rindex("+- "):]
     assert "Exchange" not in history_branch
+
+
+def test_year_slicer_prunes_the_raw_scan(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    sliced = reports.avg_price_by_flat_type(jobs.wide(spark, data_dir, years=[2021]), years=[2021])
+    assert "StringStartsWith(month,2021-)" in _plan(sliced)
+    full = reports.avg_price_by_flat_type(jobs.wide(spark, data_dir), years=[2021])
+
+    def rows(df):
+        return sorted(df.collect(), key=lambda r: tuple((v is None, str(v)) for v in r))
+    assert rows(sliced) == rows(full)
+    keys = jobs.fact(spark, data_dir, years=[2021]).select("transaction_id")
+    all_keys = jobs.fact(spark, data_dir).where("year(date) = 2021").select("transaction_id")
+    assert sorted(keys.collect()) == sorted(all_keys.collect())
