@@ -48,3 +48,16 @@ def test_per_file_keying(spark):
     df = spark.createDataFrame(rows, "file_name string, " + ", ".join(f"{c} string" for c in RAW_COLUMNS))
     got = sorted((r.file_name, r.row_counter) for r in key_rows(df, partition_cols=["file_name"]).collect())
     assert got == [("a", 1), ("a", 2), ("b", 1)]
+
+
+def test_counters_expand_across_chunks(spark, monkeypatch):
+    from estatekit.operators import keys, snapshots
+    monkeypatch.setattr(keys, "CHUNK_ROWS", 7)
+    monkeypatch.setattr(snapshots, "CHUNK_ROWS", 7)
+    base = tuple(BASE[c] for c in RAW_COLUMNS)
+    raw = spark.createDataFrame([base] * 100, RAW_SCHEMA).repartition(3)
+    hot = key_snapshot(raw, sample_fraction=1.0, hot_rows=10)
+    assert sorted(r.row_counter for r in hot.collect()) == list(range(1, 101))
+    ranges = spark.createDataFrame([("a", 1, 50), ("b", 3, 3)], "k string, lo long, hi long")
+    got = sorted((r.k, r.n) for r in snapshots._expand(ranges, "lo", "hi", "n").collect())
+    assert got == [("a", i) for i in range(1, 51)] + [("b", 3)]
