@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatekit.llm.census import MANY, counted, key_counts, text_blocks, unpacked
-from estatekit.llm.components import components
+from estatekit.llm.components import components, paired_parts
 from estatekit.llm.storage import stored
 from estatekit.llm.textbytes import LOWER, byte_class, mix, span_hashes, words
 
@@ -161,13 +161,6 @@ def overlaps(tokens: list[np.ndarray], columns: int = 1 << 15) -> np.ndarray:
 
 def _links(sets: DataFrame, percent: int) -> DataFrame:
     """Edges (group, node) that connect all linked documents of every cluster (id, size, tokens, cluster)."""
-    sizes = sets.groupBy("cluster").agg(F.count("*").alias("members")).where("members > 1")
-    parts = F.ceil(F.col("members") / TOGETHER).cast("int")
-    spread = (sets.join(sizes, "cluster").withColumn("parts", parts)
-              .withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-              .select("id", "size", "tokens", "cluster", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b")))
-
     def verify(rows: pa.Table) -> pa.Table:
         size = rows["size"].to_numpy()
         both = overlaps([np.frombuffer(t.as_buffer(), np.uint64) for t in rows["tokens"]])
@@ -179,7 +172,8 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
         joined = np.flatnonzero(linked.any(axis=1))
         return pa.table({"group": pa.array(ids[label[joined]], pa.int64()), "node": pa.array(ids[joined], pa.int64())})
 
-    return spread.groupBy("cluster", "a", "b").applyInArrow(verify, "group long, node long")
+    met = paired_parts(sets, ["cluster"], TOGETHER)
+    return met.groupBy("cluster", "a", "b").applyInArrow(verify, "group long, node long")
 
 
 def near_duplicate_groups(docs: DataFrame, *, length: int = 5, percent: int = 80) -> DataFrame:
@@ -197,8 +191,8 @@ def near_duplicate_groups(docs: DataFrame, *, length: int = 5, percent: int = 80
     single = sets.where("tokens is not null").select("id", "size", "tokens", "cluster")
     marked = sets.where("marks is not null").select(F.explode("marks").alias("group"), F.col("cluster").alias("node"))
     clusters = components(marked).select(F.col("node").alias("cluster"), F.col("component").alias("wide"))
-    single = (single.join(first.select(F.col("first").alias("id")), "id").join(clusters, "cluster")
-              .select("id", "size", "tokens", F.col("wide").alias("cluster")).dropDuplicates(["id"]))
+    single = (single.join(first.select(F.col("first").alias("id")), "id").join(clusters, "cluster", "left")
+              .select("id", "size", "tokens", F.coalesce("wide", "cluster").alias("cluster")).dropDuplicates(["id"]))
     linked = components(_links(single, percent)).select(F.col("node").alias("first"), "component")
     known = stored(first.join(linked, "first", "left").select("digest", F.coalesce("component", "first").alias("component")), "groups")
     return sets.join(known, "digest", "left").select("id", "size", F.coalesce("component", "id").alias("component"))

@@ -190,6 +190,13 @@ def score_quality(docs: DataFrame, network: ByteNetwork, *, text: str = "text",
 GOOD = 0.3
 
 
+def keep_good(docs: DataFrame, network: ByteNetwork) -> DataFrame:
+    """The documents (with a ``text`` column) that score at least GOOD, with their own columns."""
+    others = F.struct(F.lit(1).alias("_"), *[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+    scored = score_quality(docs.select(others.alias("row"), "text"), network)
+    return scored.where(F.col("score") >= GOOD).select(*["text" if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
+
+
 def quality_scores(spark, data_dir: str) -> DataFrame:
     """Score every document for quality with a network that has not seen the held-out fifth of the labels."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
