@@ -50,13 +50,13 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def text_blocks(docs: DataFrame) -> DataFrame:
-    """Store documents (id, text) as blocks (block, body) of about two megabytes of text each."""
+    """Store documents (id, text) as blocks (block, body) of about SLICE_BYTES of text each."""
     return stored(docs.select("id", "text").mapInArrow(_pack, "block long, body binary"), "blocks")
 
 
 def ranges(blocks: DataFrame) -> int:
     """Key ranges for a census of ``blocks``, so that one holds a few million keys at most."""
-    return 64 + blocks.count() // 8
+    return 64 + blocks.count() // 16
 
 
 def distinct_keys(keys: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

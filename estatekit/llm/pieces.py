@@ -25,6 +25,9 @@ from estatekit.llm.textbytes import span_hashes, with_columns
 # Segmentations found for a text: its best and the two next ones, which each change one word.
 BEST = 3
 
+# Distinct words whose best segmentations a task keeps at hand.
+REMEMBERED = 1_000_000
+
 SPACE = "▁"
 
 FIELDS = T.StructType([
@@ -60,6 +63,12 @@ class Pieces:
                 self.known[text] = (number, score)
         self.longest = max(map(len, self.known), default=1)
         self.table: tuple[np.ndarray, ...] | None = None
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop remembered words: their sorted hashes, number and place of pieces, score and loss, and all pieces."""
+        self.words = np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 2, np.zeros(0), np.zeros(0)
+        self.pool = np.zeros(0, np.int32)
 
     @classmethod
     def load(cls, path: str) -> Pieces:
@@ -197,6 +206,15 @@ class Pieces:
         np.maximum.at(second, word[off], (forward[left] + score + backward[right])[off])
         return np.bincount(owner, minlength=n), ids.astype(np.int32), forward[last], forward[last] - second
 
+    def remember(self, hashes: np.ndarray, words: list[bytes]) -> None:
+        """Segment new words, given with their sorted hashes, and keep the results."""
+        row = np.frombuffer(b"".join(words), np.uint8)
+        many, flat, score, loss = self.best_paths(row, np.concatenate([[0], np.cumsum([len(w) for w in words])]))
+        new = hashes, many, len(self.pool) + np.cumsum(many) - many, score, loss
+        at = np.searchsorted(self.words[0], hashes)
+        self.words = tuple(np.insert(old, at, own) for old, own in zip(self.words, new))
+        self.pool = np.append(self.pool, flat)
+
     def encode(self, text: np.ndarray, offsets: np.ndarray) -> list:
         """FIELDS for a run of texts. Each text is read as if a space stood before it."""
         n = len(offsets) - 1
@@ -211,15 +229,20 @@ class Pieces:
         starts = np.flatnonzero(opens)
         ends = np.append(starts[1:], len(text))[:len(starts)]
         first = np.searchsorted(starts, offsets)
-        _, sample, which = np.unique(span_hashes(text, starts, ends), return_index=True, return_inverse=True)
+        distinct, sample, which = np.unique(span_hashes(text, starts, ends), return_index=True, return_inverse=True)
         body = text.tobytes()
         if n == 0 or len(starts) == 0:
             return [pa.array([[]] * n, pa.list_(pa.int32())), np.zeros(n), [[]] * n]
-        # All distinct words in one row, with their pieces in another, from which each text gathers its own.
-        words = [body[starts[i]:ends[i]] for i in sample]
-        row = np.frombuffer(b"".join(words), np.uint8)
-        many, flat, score, loss = self.best_paths(row, np.concatenate([[0], np.cumsum([len(w) for w in words])]))
-        base = np.cumsum(many) - many
+        near = np.minimum(np.searchsorted(self.words[0], distinct), max(len(self.words[0]) - 1, 0))
+        new = self.words[0][near] != distinct if len(self.words[0]) else np.ones(len(distinct), bool)
+        if len(self.words[0]) + new.sum() > REMEMBERED:
+            self.forget()
+            new[:] = True
+        if new.any():
+            self.remember(distinct[new], [body[starts[i]:ends[i]] for i in sample[new]])
+        # Each text gathers the pieces of its words.
+        _, many, base, score, loss = (c[np.searchsorted(self.words[0], distinct)] for c in self.words)
+        flat = self.pool
         count = many[which]
         until = np.concatenate([[0], np.cumsum(count)])
         ids = flat[np.repeat(base[which] - until[:-1], count) + np.arange(until[-1])]
@@ -232,7 +255,7 @@ class Pieces:
             for w in near[np.isfinite(own[near])].tolist():
                 i = which[a + w]
                 best = tuple(flat[base[i]:base[i] + many[i]].tolist())
-                changes += [(score[i] - s, w, ids_) for s, ids_ in self.segmentations(words[i]) if ids_ != best]
+                changes += [(score[i] - s, w, ids_) for s, ids_ in self.segmentations(body[starts[a + w]:ends[a + w]]) if ids_ != best]
             changes = sorted(changes)[:BEST - 1]
             whole = total[b] - total[a]
             others.append([{"log_prob": whole - less, "from": until[a + w] - until[a], "until": until[a + w + 1] - until[a], "ids": i}

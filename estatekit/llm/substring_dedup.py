@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from estatekit.llm.census import counted, key_counts, ranges, text_blocks, unpacked
 from estatekit.llm.storage import stored
-from estatekit.llm.textbytes import span_hashes
+from estatekit.llm.textbytes import rolling_hashes, span_hashes
 
 LENGTH, GRAM = 50, 24
 
@@ -31,14 +31,13 @@ def anchors(text: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     none = np.zeros(0, np.int64)
     if len(text) < LENGTH:
         return none.astype(np.uint64), none, none, none
-    at = np.arange(len(text) - GRAM + 1)
-    least = span_hashes(text, at, at + GRAM)
+    least = rolling_hashes(text, GRAM)
     wide, width = LENGTH - GRAM + 1, 1
     while width * 2 <= wide:
         least = np.minimum(least[:-width], least[width:])
         width *= 2
     least = np.minimum(least[:len(least) - (wide - width)], least[wide - width:]) if wide > width else least
-    doc = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    doc = np.repeat(np.arange(len(offsets) - 1, dtype=np.int32), np.diff(offsets))
     inside = doc[:len(least)] == doc[LENGTH - 1:]
     fresh = np.append(True, (least[1:] != least[:-1]) | (doc[1:len(least)] != doc[:len(least) - 1]))
     starts = np.flatnonzero(inside & fresh)

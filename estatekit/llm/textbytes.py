@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 # Bytes of text a kernel works on at once; one longer text is worked on alone.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
@@ -74,6 +74,17 @@ def span_hashes(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((total[ends] - total[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
 
+def rolling_hashes(text: np.ndarray, width: int) -> np.ndarray:
+    """A 64-bit hash of the ``width`` bytes at every place where so many are left."""
+    power, inverse = _powers(len(text) + 1)
+    total = np.zeros(len(text) + 1, np.uint64)
+    np.multiply(_LETTER[text], power[:len(text)], out=total[1:])
+    np.cumsum(total, out=total)
+    found = total[width:] - total[:-width]
+    found *= inverse[:len(found)]
+    return mix(found)
+
+
 def words(text: np.ndarray, offsets: np.ndarray, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every run of ``letters`` bytes, and the index of the first word of each text."""
     inside = letters[text]
