@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from estatekit.llm.census import counted, key_counts, ranges, text_blocks, unpacked
 from estatekit.llm.storage import stored
-from estatekit.llm.textbytes import rolling_hashes, span_hashes
+from estatekit.llm.textbytes import mix, rolling_hashes, span_hashes
 
 LENGTH, GRAM = 50, 24
 
@@ -42,7 +42,8 @@ def anchors(text: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     fresh = np.append(True, (least[1:] != least[:-1]) | (doc[1:len(least)] != doc[:len(least) - 1]))
     starts = np.flatnonzero(inside & fresh)
     stops = np.flatnonzero(inside & np.append(fresh[1:] | ~inside[1:], True))
-    return least[starts], starts, stops + LENGTH, doc[starts]
+    # Smallest hashes crowd near 0; scrambled again, they fill all key ranges alike.
+    return mix(least[starts]), starts, stops + LENGTH, doc[starts]
 
 
 def window_buckets(text: np.ndarray) -> np.ndarray:
