@@ -12,15 +12,12 @@ full depth are equal, and all but those of the smallest document go.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatekit.llm.census import counted, key_counts, ranges, text_blocks, unpacked
-from estatekit.llm.storage import stored
 from estatekit.llm.textbytes import mix, rolling_hashes, span_hashes
 
 LENGTH, GRAM = 50, 24
@@ -73,16 +70,17 @@ def window_buckets(text: np.ndarray) -> np.ndarray:
     return bucket
 
 
-def _runs(windows: np.ndarray) -> np.ndarray:
-    """Byte runs (start, stop, start, stop, ...) that ascending distinct window starts cover."""
-    if len(windows) == 0:
-        return windows
-    cut = np.flatnonzero(np.diff(windows) > LENGTH)
-    return np.stack([windows[np.append(0, cut + 1)], windows[np.append(cut, len(windows) - 1)] + LENGTH], axis=1).ravel()
+def _runs(begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The bytes that spans cover, given by ascending begin, as separate runs (start, stop, start, stop, ...)."""
+    if len(begin) == 0:
+        return begin
+    reach = np.maximum.accumulate(end)
+    cut = np.flatnonzero(begin[1:] > reach[:-1])
+    return np.stack([begin[np.append(0, cut + 1)], reach[np.append(cut, len(begin) - 1)]], axis=1).ravel()
 
 
 def _shared_passages(blocks: DataFrame) -> DataFrame:
-    """Passages with a shared anchor by key range, and (range -1) what a block can decide alone."""
+    """Passages with a shared anchor by key range, and under a negative range of its own what a block can decide alone."""
     counts = key_counts(blocks, lambda text, offsets: anchors(text, offsets)[::3])
     parts = ranges(blocks)
 
@@ -104,38 +102,62 @@ def _shared_passages(blocks: DataFrame) -> DataFrame:
         part = (((key >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)).astype(np.int64)
         order = np.argsort(part, kind="stable")
         some, first = np.unique(part[order], return_index=True)
-        sent = [(-1, b"", [], [], edge)]
+        block = body["block"][0].as_py()
+        sent = [(-1 - block, b"", [], [], [], edge)]
         for p, own in zip(some, np.split(order, first[1:]) if len(some) else []):
-            sent.append((int(p), b"".join(text[a:b].tobytes() for a, b in zip(start[own], stop[own])),
+            joined = b"".join(text[a:b].tobytes() for a, b in zip(start[own], stop[own]))
+            sent.append((int(p), pa.compress(joined, "zstd", asbytes=True), key[own].astype(np.uint32).tobytes(),
                          stop[own] - start[own], owner[own], start[own]))
-        block = body["block"][0].as_py()
-        part, passages, sizes, owners, places = zip(*sent)
-        return pa.table({"part": pa.array(part, pa.int32()), "block": pa.array([block] * len(part), pa.int64()),
-                         "passages": pa.array(passages, pa.large_binary()).cast(pa.binary()), "sizes": pa.array(sizes, pa.list_(pa.int32())),
+        part, passages, keys, sizes, owners, places = zip(*sent)
+        return pa.table({"part": pa.array(part, pa.int64()), "block": pa.array([block] * len(part), pa.int64()),
+                         "passages": pa.array(passages, pa.binary()), "keys": pa.array([k or b"" for k in keys], pa.binary()), "sizes": pa.array(sizes, pa.list_(pa.int32())),
                          "owners": pa.array(owners, pa.list_(pa.int64())), "places": pa.array(places, pa.list_(pa.int64()))})
 
-    return stored(blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(
-        read, "part int, block long, passages binary, sizes array<int>, owners array<long>, places array<long>"), "passages")
+    return blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(
+        read, "part long, block long, passages binary, keys binary, sizes array<int>, owners array<long>, places array<long>")
 
 
 def _repeated(rows: pa.Table) -> pa.Table:
     """Byte runs of each block whose windows a smaller document has too."""
     flat = lambda name: rows[name].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-    text = np.frombuffer(b"".join(rows["passages"].to_pylist()), np.uint8)
+    if rows["part"][0].as_py() < 0:
+        return pa.table({"block": rows["block"], "runs": rows["places"]})
     size, owner, place = flat("sizes").astype(np.int64), flat("owners"), flat("places")
+    many = [len(s) for s in rows["sizes"]]
+    row = np.repeat(np.arange(rows.num_rows), many)
+    bytes_in = np.bincount(row, size, rows.num_rows).astype(int)
+    text = np.frombuffer(b"".join(pa.decompress(p.as_buffer(), int(n), "zstd", asbytes=True)
+                                  for p, n in zip(rows["passages"], bytes_in)), np.uint8)
+    anchor = np.frombuffer(b"".join(rows["keys"].to_pylist()), np.uint32)
     start = np.cumsum(size) - size
-    many = size - LENGTH + 1
-    which = np.repeat(np.arange(len(size)), many)
-    step = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
-    bucket = window_buckets(text)[start[which] + step]
-    least = np.full(bucket.max() + 1, np.iinfo(np.int64).max)
-    np.minimum.at(least, bucket, owner[which])
-    gone = np.flatnonzero(owner[which] > least[bucket])
-    block = np.repeat(np.arange(rows.num_rows), [len(s) for s in rows["sizes"]])[which[gone]]
-    window = place[which[gone]] + step[gone]
-    cuts = np.searchsorted(block, np.arange(rows.num_rows + 1))
-    runs = [_runs(np.unique(window[a:b])) for a, b in zip(cuts[:-1], cuts[1:])]
-    return pa.table({"block": rows["block"], "runs": pa.array(runs, pa.list_(pa.int64()))})
+    # Whole passages that a smaller document has go at once.
+    same = span_hashes(text, start, start + size)
+    order = np.lexsort((owner, same))
+    whole = owner > owner[order][np.searchsorted(same[order], same)]
+    # Windows can also repeat where passages of one anchor differ around them; those are sorted.
+    left = np.flatnonzero(~whole)
+    pair = np.unique(np.stack([anchor[left].astype(np.uint64), same[left]]), axis=1)[0]
+    kinds = np.searchsorted(pair, anchor[left], side="right") - np.searchsorted(pair, anchor[left])
+    left = left[kinds > 1]
+    gone = np.flatnonzero(whole)
+    found = [(row[gone], place[gone], place[gone] + size[gone])]
+    if len(left):
+        windows = size[left] - LENGTH + 1
+        which = np.repeat(np.arange(len(left)), windows)
+        step = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
+        rest = np.concatenate([text[a:b] for a, b in zip(start[left], start[left] + size[left])])
+        bucket = window_buckets(rest)[(np.cumsum(size[left]) - size[left])[which] + step]
+        least = np.full(bucket.max() + 1, np.iinfo(np.int64).max)
+        np.minimum.at(least, bucket, owner[left][which])
+        gone = np.flatnonzero(owner[left][which] > least[bucket])
+        window = place[left][which[gone]] + step[gone]
+        found.append((row[left][which[gone]], window, window + LENGTH))
+    row, begin, end = (np.concatenate(c) for c in zip(*found))
+    order = np.lexsort((begin, row))
+    row, begin, end = row[order], begin[order], end[order]
+    cuts = np.searchsorted(row, np.arange(rows.num_rows + 1))
+    return pa.table({"block": rows["block"], "runs": pa.array(
+        [_runs(begin[a:b], end[a:b]) for a, b in zip(cuts[:-1], cuts[1:])], pa.list_(pa.int64()))})
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -149,8 +171,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     blocks = text_blocks(docs)
     passages = _shared_passages(blocks)
-    sorted_out = passages.where("part >= 0").groupBy("part").applyInArrow(_repeated, "block long, runs array<long>")
-    runs = sorted_out.union(passages.where("part < 0").select("block", F.col("places").alias("runs")))
+    runs = passages.groupBy("part").applyInArrow(_repeated, "block long, runs array<long>")
 
     def cut(body: pa.Table, rows: pa.Table) -> pa.Table:
         ids, text, offsets = unpacked(body["body"][0])
