@@ -101,6 +101,11 @@ def stage_resale_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return expose_view(staging(spark, data_dir), "stg_resale")
 
 
+def dim_date_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendar: one row per day up to the reporting date."""
+    return mart.dim_date(spark, MART_AS_OF)
+
+
 def dim_property_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the storey dimension, replacing the previous one."""
     from estatekit.session import run_dir
@@ -138,29 +143,29 @@ def build_mart_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- average-price reports ----------------------------------------------------
 
-def avg_price_by_flat_type_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def avg_price_by_flat_type_job(spark: SparkSession, data_dir: str, years=None, flat_types=None) -> DataFrame:
     """Average resale price per flat type."""
-    return reports.avg_price_by_flat_type(wide(spark, data_dir))
+    return reports.avg_price_by_flat_type(wide(spark, data_dir, years=years), years, flat_types)
 
 
-def avg_price_by_remaining_lease_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def avg_price_by_remaining_lease_job(spark: SparkSession, data_dir: str, years=None, flat_types=None) -> DataFrame:
     """Average resale price per lease band within each flat type."""
-    return reports.avg_price_by_remaining_lease(wide(spark, data_dir))
+    return reports.avg_price_by_remaining_lease(wide(spark, data_dir, years=years), years, flat_types)
 
 
-def avg_price_by_region_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def avg_price_by_region_job(spark: SparkSession, data_dir: str, years=None, flat_types=None) -> DataFrame:
     """Average resale price per region."""
-    return reports.avg_price_by_region(wide(spark, data_dir))
+    return reports.avg_price_by_region(wide(spark, data_dir, years=years), years, flat_types)
 
 
-def avg_price_drilldown_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def avg_price_drilldown_job(spark: SparkSession, data_dir: str, years=None, flat_types=None) -> DataFrame:
     """Average resale price per region and, below it, per town."""
-    return reports.avg_price_drilldown(wide(spark, data_dir))
+    return reports.avg_price_drilldown(wide(spark, data_dir, years=years), years, flat_types)
 
 
-def avg_price_by_location_and_type_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def avg_price_by_location_and_type_job(spark: SparkSession, data_dir: str, years=None, flat_types=None) -> DataFrame:
     """Average resale price per region, town and flat type."""
-    return reports.avg_price_by_location_and_type(wide(spark, data_dir))
+    return reports.avg_price_by_location_and_type(wide(spark, data_dir, years=years), years, flat_types)
 
 
 def answer_report_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:

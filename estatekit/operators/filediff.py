@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from estatekit.functions.columns import fingerprint
 from estatekit.sources import landed
-from estatekit.sources.tables import lookup
 
 
 def snapshot_file_diff(lines: DataFrame) -> DataFrame:
@@ -20,9 +19,8 @@ def snapshot_file_diff(lines: DataFrame) -> DataFrame:
              .withColumn("_feed", landed.feed_of(F.col("file_name")))
              .withColumn("_date", landed.file_date(F.col("file_name"))))
     order = Window.partitionBy("_feed").orderBy("_date", "file_name")
-    pairs = lookup(
-        files.withColumn("_prev", F.lag("file_name").over(order))
-        .where(F.col("_prev").isNotNull()).select("file_name", "_prev"))
+    pairs = (files.withColumn("_prev", F.lag("file_name").over(order))
+             .where(F.col("_prev").isNotNull()).select("file_name", "_prev"))
     now = counts.join(pairs, "file_name").select("file_name", "row_md5sum", F.col("_n").alias("_d"))
     before = (counts.withColumnRenamed("file_name", "_prev").join(pairs, "_prev")
               .select("file_name", "row_md5sum", (-F.col("_n")).alias("_d")))

@@ -20,7 +20,7 @@ from estatekit.operators.distribution import (
     exact_median, percent_rank_asc, rank_desc,
 )
 from estatekit.plans.mart import CALENDAR_START, _date
-from estatekit.sources.tables import lookup, staged
+from estatekit.sources.tables import staged
 
 
 def _share(df: DataFrame, parent: list[str], count: str = "sales") -> DataFrame:
@@ -178,7 +178,7 @@ def price_histogram(wide: DataFrame, width: int = 50000) -> DataFrame:
 
 def block_sales_summary(fact: DataFrame, regions: DataFrame) -> DataFrame:
     """Sales, mean price and first and last sale per town, block and street."""
-    towns = lookup(regions.select("town_id", "town"))
+    towns = regions.select("town_id", "town")
     return (fact.join(towns, "town_id", "inner")
             .groupBy("town", "block", "street_name").agg(
                 F.count(F.lit(1)).alias("sales"),
@@ -260,26 +260,22 @@ def stratified_sample(fact: DataFrame, fraction: float = 0.01, seed: int = 42,
     """A repeatable sample of ``fraction`` of each stratum.
 
     Every row gets a uniform pseudo-random draw from a hash of the seed and its
-    key, and each stratum keeps its round(fraction * n) smallest draws, so every
-    row is equally likely to be chosen and stratum sizes are exact. The cut
-    is found without ranking a whole stratum: draws below a generous
-    per-stratum bound (a few standard deviations above ``fraction``) are
-    counted in ``buckets`` equal slices; slices wholly below the cut are kept
-    and only the one slice the cut falls in is ranked.
+    key, and each stratum keeps its fraction * n smallest draws. That number is
+    rounded up or down by a hash of seed and stratum, so that a row's chance
+    is ``fraction`` in small strata too. The cut is found without ranking a
+    whole stratum: draws are counted in ``buckets`` equal slices; slices wholly
+    below the cut are kept and only the one slice the cut falls in is ranked.
     """
     u = (F.abs(F.xxhash64(F.lit(seed), F.col(key))) % F.lit(1 << 40)) / F.lit(float(1 << 40))
     skey = F.concat(F.col(stratum).isNull().cast("string"),
                     F.coalesce(F.col(stratum).cast("string"), F.lit("")))
     drawn = fact.withColumn("_u", u).withColumn("_s", skey)
     sizes = (drawn.groupBy("_s").agg(F.count(F.lit(1)).alias("_n"))
-             .withColumn("_k", F.round(F.col("_n") * fraction).cast("bigint"))
-             .withColumn("_cut", F.least(F.lit(1.0), F.lit(fraction)
-                                         + F.lit(6.0) * F.sqrt(F.lit(fraction) / F.col("_n"))
-                                         + F.lit(12.0) / F.col("_n"))))
+             .withColumn("_k", F.floor(F.col("_n") * fraction + F.pmod(
+                 F.xxhash64(F.lit(seed), F.lit("quota"), "_s"), F.lit(1 << 30)) / F.lit(float(1 << 30)))))
     sizes = staged(sizes)
-    cand = (drawn.join(sizes, "_s").where(F.col("_u") < F.col("_cut"))
-            .withColumn("_b", F.least(F.floor(F.col("_u") / F.col("_cut") * buckets).cast("int"),
-                                      F.lit(buckets - 1))))
+    cand = (drawn.join(sizes, "_s")
+            .withColumn("_b", F.floor(F.col("_u") * buckets).cast("int")))
     hist = cand.groupBy("_s", "_b", "_k").agg(F.count(F.lit(1)).alias("_c"))
     before = Window.partitionBy("_s").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     hist = hist.withColumn("_before", F.coalesce(F.sum("_c").over(before), F.lit(0)))

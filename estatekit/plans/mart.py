@@ -19,7 +19,7 @@ from estatekit.functions.columns import (
     remaining_lease_months, remaining_lease_years, storey_max, storey_min,
 )
 from estatekit.schemas import FACT_COLUMNS, STAGING_COLUMNS, WIDE_COLUMNS
-from estatekit.sources.tables import expose_view, lookup, replace_table
+from estatekit.sources.tables import expose_view, replace_table
 
 CALENDAR_START = "2017-01-01"
 
@@ -89,8 +89,8 @@ def fact_resale(staging: DataFrame, regions: DataFrame, storeys: DataFrame,
     lookup key listed twice yields one fact row per match, an unmatched one a
     NULL key.
     """
-    towns = lookup(regions.select("town", "town_id"))
-    bands = lookup(storeys.select("storey_range_min", "storey_id"))
+    towns = regions.select("town", "town_id")
+    bands = storeys.select("storey_range_min", "storey_id")
     lease = lease_years_decimal("remaining_lease_years", "remaining_lease_months")
     return (
         in_calendar(staging, as_of, start)
@@ -111,8 +111,8 @@ def fact_resale(staging: DataFrame, regions: DataFrame, storeys: DataFrame,
 
 def wide_sales(fact: DataFrame, regions: DataFrame, storeys: DataFrame) -> DataFrame:
     """The fact with year, town, region, mature-estate flag and storey category."""
-    towns = lookup(regions.select("town_id", "town", "region", "is_mature_estate"))
-    cats = lookup(storeys.select("storey_id", "storey_category"))
+    towns = regions.select("town_id", "town", "region", "is_mature_estate")
+    cats = storeys.select("storey_id", "storey_category")
     return (
         fact.join(towns, "town_id", "left")
         .join(cats, "storey_id", "left")

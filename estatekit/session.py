@@ -45,13 +45,16 @@ def get_session(app_name: str = "estatekit", master: str | None = None,
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
 
-    When the setting is absent (a local test session) a fresh folder is
-    created and recorded in the session so that later calls agree.
+    When the setting is absent in a session on one machine, a fresh folder is
+    created and recorded in the session so that later calls agree. On a
+    cluster, where executors could not see such a folder, that is an error.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
+        if spark.sparkContext.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="estatekit-")
         spark.conf.set("spark.checkpoint.dir", path)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -107,11 +107,6 @@ def register_external_table(spark: SparkSession, name: str, path: str) -> DataFr
     return spark.table(name)
 
 
-def replace_catalog_table(df: DataFrame, name: str) -> None:
-    """Replace a session-catalog table (``saveAsTable`` in overwrite mode)."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
-
-
 def expose_view(df: DataFrame, name: str) -> DataFrame:
     """Expose ``df`` as a temporary view; it stays a lazy plan, not stored rows."""
     df.createOrReplaceTempView(name)
@@ -125,17 +120,6 @@ def read_source(spark: SparkSession, name: str, namespace: str | None = None) ->
     return spark.table(f"{namespace}.{name}" if namespace else name)
 
 
-def lookup(df: DataFrame) -> DataFrame:
-    """Mark ``df`` as the lookup side of a join.
-
-    No hint is added: the planner broadcasts a side whose estimated size is
-    below ``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution
-    re-checks the measured size of a shuffled side at run time, so a lookup
-    is broadcast only when it is small and joined by sort-merge otherwise.
-    """
-    return df
-
-
 # Largest landed-file count whose header table is broadcast to the lines.
 BROADCAST_ROW_LIMIT = 100_000
 

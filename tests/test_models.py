@@ -72,8 +72,14 @@ def test_stratified_sample_bounds(spark, sf):
     n = {r.town_id: r["count"] for r in fact.groupBy("town_id").count().collect()}
     k = {r.town_id: r["count"] for r in a.groupBy("town_id").count().collect()}
     for town, size in n.items():
-        assert abs(k.get(town, 0) - 0.01 * size) <= 3 * math.sqrt(0.01 * size) + 1
-        assert k.get(town, 0) == math.floor(0.01 * size + 0.5)
+        assert k.get(town, 0) in (math.floor(0.01 * size), math.ceil(0.01 * size))
+
+
+def test_small_strata_are_sampled_at_the_same_rate(spark):
+    # Made-up strata of 40 rows each, of which 1% is less than half a row.
+    fact = spark.range(800 * 40).select(F.col("id").cast("string").alias("transaction_id"), (F.col("id") % 800).alias("town_id"))
+    drawn = analytics.stratified_sample(fact, 0.01, seed=5).count()
+    assert 250 < drawn < 390
 
 
 def test_stratified_sample_picks_smallest_draws(spark):
@@ -87,7 +93,9 @@ def test_stratified_sample_picks_smallest_draws(spark):
     expected = set()
     for town in {r.town_id for r in drawn}:
         group = sorted((r.u, r.transaction_id) for r in drawn if r.town_id == town)
-        expected |= {t for _, t in group[:math.floor(0.1 * len(group) + 0.5)]}
+        taken = sum(t in got for _, t in group)
+        assert taken in (math.floor(0.1 * len(group)), math.ceil(0.1 * len(group)))
+        expected |= {t for _, t in group[:taken]}
     assert got == expected
 
 

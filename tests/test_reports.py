@@ -9,11 +9,11 @@ from estatekit.oracles.sql import MEAN_PRICE, with_wide
 from estatekit.plans import reports
 
 REPORTS = {
-    "avg_price_by_flat_type": (reports.avg_price_by_flat_type, "flat_type"),
-    "avg_price_by_remaining_lease": (reports.avg_price_by_remaining_lease,
+    "avg_price_by_flat_type": (jobs.avg_price_by_flat_type_job, "flat_type"),
+    "avg_price_by_remaining_lease": (jobs.avg_price_by_remaining_lease_job,
                                      "flat_type, lease_value_category"),
-    "avg_price_by_region": (reports.avg_price_by_region, "region"),
-    "avg_price_by_location_and_type": (reports.avg_price_by_location_and_type,
+    "avg_price_by_region": (jobs.avg_price_by_region_job, "region"),
+    "avg_price_by_location_and_type": (jobs.avg_price_by_location_and_type_job,
                                        "region, town, flat_type"),
 }
 
@@ -22,7 +22,7 @@ REPORTS = {
 def test_sliced_reports(spark, data_root, name):
     data_dir = f"{data_root}/sf0.01"
     fn, keys = REPORTS[name]
-    got = fn(jobs.wide(spark, data_dir), years=[2021], flat_types=["4 ROOM"])
+    got = fn(spark, data_dir, years=[2021], flat_types=["4 ROOM"])
     sql = with_wide(f"SELECT {keys}, {MEAN_PRICE} AS avg_resale_price FROM wide "
                     f"WHERE year = 2021 AND flat_type = '4 ROOM' GROUP BY {keys}")
     cols = got.columns
