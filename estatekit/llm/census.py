@@ -15,7 +15,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from estatekit.llm.storage import stored
 from estatekit.llm.textbytes import slices, utf8

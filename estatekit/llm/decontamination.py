@@ -10,7 +10,6 @@ size.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from estatekit.llm.storage import stored
 from estatekit.llm.textbytes import LOWER, byte_class, span_hashes, utf8, with_columns, words
 
 # Digits, lower-case letters and every byte of a non-ASCII character.

@@ -17,7 +17,6 @@ import os
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from estatekit.llm.textbytes import span_hashes, with_columns
