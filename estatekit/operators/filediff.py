@@ -15,7 +15,7 @@ def snapshot_file_diff(lines: DataFrame) -> DataFrame:
     rows = landed.read_landed_csv(lines)
     counts = (rows.select("file_name", fingerprint().alias("row_md5sum"))
               .groupBy("file_name", "row_md5sum").agg(F.count(F.lit(1)).alias("_n")))
-    files = (rows.select("file_name").distinct()
+    files = (landed.accepted_files(lines)
              .withColumn("_feed", landed.feed_of(F.col("file_name")))
              .withColumn("_date", landed.file_date(F.col("file_name"))))
     order = Window.partitionBy("_feed").orderBy("_date", "file_name")

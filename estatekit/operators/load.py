@@ -22,7 +22,7 @@ from estatekit.operators.keys import key_rows
 from estatekit.schemas import KEYED_COLUMNS, KEYED_SCHEMA, RAW_COLUMNS
 from estatekit.sources import landed
 from estatekit.sources.tables import (
-    ensure_table, has_data, read_table, replace_table,
+    ensure_table, has_data, read_table, read_text, replace_table, write_text,
 )
 
 HISTORY_SCHEMA = T.StructType(KEYED_SCHEMA.fields + [
@@ -40,7 +40,8 @@ LOAD_LOG_SCHEMA = T.StructType([
 
 # History is bucketed by unique_id, so the anti join of each load reads
 # history in place and shuffles only the new snapshot's keys. The bucket
-# count is fixed when a history is created; a cluster sets it with this
+# count is fixed when a history is created and kept in a file beside its rows,
+# as rows are found by bucket; a cluster sets it for new histories with this
 # session setting so that a bucket stays around a gigabyte.
 HISTORY_BUCKETS_SETTING = "spark.estatekit.historyBuckets"
 HISTORY_BUCKETS = 16
@@ -49,13 +50,16 @@ HISTORY_BUCKETS = 16
 def history_table(spark: SparkSession, history_path: str, buckets: int | None = None) -> str:
     """Register the history at ``history_path`` as a table bucketed by
     ``unique_id`` (creating it if absent) and return the table's name."""
-    if buckets is None:
-        buckets = int(spark.conf.get(HISTORY_BUCKETS_SETTING, str(HISTORY_BUCKETS)))
+    kept = f"{history_path.rstrip('/')}/_buckets"
+    stored = read_text(spark, kept)
+    if stored is None:
+        stored = str(buckets or spark.conf.get(HISTORY_BUCKETS_SETTING, str(HISTORY_BUCKETS)))
+        write_text(spark, kept, stored)
     name = "history_" + hashlib.md5(history_path.encode("utf-8")).hexdigest()[:16]
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in HISTORY_SCHEMA.fields)
     location = history_path.replace("'", "\\'")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
-              f"CLUSTERED BY (unique_id) INTO {buckets} BUCKETS LOCATION '{location}'")
+              f"CLUSTERED BY (unique_id) INTO {int(stored)} BUCKETS LOCATION '{location}'")
     return name
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from estatekit import jobs
 from estatekit.operators import load
+from estatekit.operators.filediff import snapshot_file_diff
 from estatekit.operators.keys import key_snapshot
 from estatekit.schemas import RAW_COLUMNS, RAW_SCHEMA
 from estatekit.sources import landed
@@ -125,19 +126,46 @@ def test_land_snapshot_files_replaces(spark, data_root, workdir):
     assert {r.file_name: r.row_count for r in second} == counts
 
 
-@pytest.mark.parametrize("folder", ["sf0.001"])
-def test_file_diff_reconstructs_counts(spark, data_root, folder):
-    from estatekit.operators.filediff import snapshot_file_diff
-    from estatekit.functions.columns import fingerprint
-    lines = jobs.lines(spark, f"{data_root}/{folder}")
-    rows = landed.read_landed_csv(lines)
-    counts = {(r.file_name, r.row_md5sum): r["count"] for r in
-              rows.select("file_name", fingerprint().alias("row_md5sum"))
-              .groupBy("file_name", "row_md5sum").count().collect()}
-    diffs = snapshot_file_diff(lines).collect()
-    assert diffs and all(r.change != 0 for r in diffs)
-    for r in diffs[:50]:
-        assert counts.get((r.file_name, r.row_md5sum), 0) != 0 or r.change < 0
+def _csv(*rows):
+    return [HEADER] + [",".join(r) for r in rows]
+
+
+def test_header_only_file_replaces_its_landing(spark, workdir):
+    first, second = "resale_prices_20260101_001.csv", "resale_prices_20260102_001.csv"
+    landing = f"{workdir}/landed"
+    landed.land_snapshot_files(_lines(spark, {first: _csv(B, B), second: _csv(C)}), landing).collect()
+    again = landed.land_snapshot_files(_lines(spark, {first: _csv(B), second: _csv()}), landing)
+    assert {r.file_name: r.row_count for r in again.collect()} == {first: 1, second: 0}
+    assert [r.file_name for r in spark.read.parquet(landing).collect()] == [first]
+
+
+def test_file_diff_counts_copies_between_accepted_files(spark):
+    # Made-up landed files of two feeds; the third file of feed 001 lacks a column, the fourth has no rows.
+    name = "resale_prices_2026010{}_{}.csv".format
+    files = {name(1, "001"): _csv(B, B, C), name(2, "001"): _csv(B, C2, C), name(3, "001"): ["month,town", "2017-01,BEDOK"],
+             name(4, "001"): _csv(), name(2, "002"): _csv(B)}
+    md5 = {key: key_snapshot(spark.createDataFrame([row], RAW_SCHEMA)).first().row_md5sum
+           for key, row in {"b": B, "c": C, "c2": C2}.items()}
+    got = {(r.file_name, r.row_md5sum): r.change for r in snapshot_file_diff(_lines(spark, files)).collect()}
+    assert got == {(name(2, "001"), md5["b"]): -1, (name(2, "001"), md5["c2"]): 1, (name(4, "001"), md5["b"]): -1,
+                   (name(4, "001"), md5["c"]): -1, (name(4, "001"), md5["c2"]): -1}
+
+
+def test_bucket_count_stays_with_the_history(spark, workdir):
+    history = f"{workdir}/history"
+    rows = [tuple({**BASE, "block": str(i)}[c] for c in RAW_COLUMNS) for i in range(200)]
+    keyed = key_snapshot(spark.createDataFrame(rows, RAW_SCHEMA))
+    assert load.merge_insert_only(spark, history, keyed, "first") == 200
+    # As a new session with another setting finds it.
+    spark.sql(f"DROP TABLE {load.history_table(spark, history)}")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set(load.HISTORY_BUCKETS_SETTING, "8")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert load.merge_insert_only(spark, history, keyed, "second") == 0
+    finally:
+        spark.conf.unset(load.HISTORY_BUCKETS_SETTING)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
 def test_read_csv_files_and_external_table(spark, workdir):

@@ -40,6 +40,21 @@ def test_price_model_beats_baseline(spark, sf):
     assert model_mape <= base_mape, (model_mape, base_mape)
 
 
+def test_price_model_predicts_sales_without_an_area(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    regions, storeys = jobs.dims(spark, data_dir)
+    frame = models.model_frame(jobs.fact(spark, data_dir), regions, storeys)
+    test = frame.where((F.col("date") >= "2026-01-01") & F.col("resale_price").isNotNull()
+                       & F.col("floor_area_sqm").isNotNull() & F.col("town").isNotNull())
+    # Every third sale to predict loses its area, as some published rows have none.
+    lost = (F.col("date") >= "2026-01-01") & (F.pmod(F.crc32("transaction_id"), F.lit(3)) == 0)
+    changed = (frame.withColumn("floor_area_sqm", F.when(lost & F.col("floor_area_sqm").isNotNull(), F.lit(0.0))
+                                .otherwise(F.col("floor_area_sqm"))).withColumn("log_area", F.log("floor_area_sqm")))
+    pred = models.price_model(changed).collect()
+    assert sorted(r.transaction_id for r in pred) == sorted(r.transaction_id for r in test.collect())
+    assert all(r.predicted_price > 0 for r in pred)
+
+
 def test_repeat_sales_index_matches_least_squares(spark, sf):
     pairs = jobs.repeat_sale_pairs_job(spark, sf)
     index = {r.month_start: r for r in models.repeat_sales_index(spark, pairs).collect()}
