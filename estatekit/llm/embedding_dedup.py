@@ -114,7 +114,9 @@ def near_duplicates(vectors: DataFrame, *, cosine: float = 0.93) -> DataFrame:
 
     under = units.select("id", "label", "vector", F.explode("directions").alias("direction"))
     met = paired_parts(under, ["label", "direction"], TOGETHER)
-    groups = components(met.groupBy("label", "direction", "a", "b").applyInArrow(connect, "group long, node long"))
+    # Stored, as finding components reads the clusters more than once.
+    clusters = stored(met.groupBy("label", "direction", "a", "b").applyInArrow(connect, "group long, node long"), "clusters")
+    groups = components(clusters)
 
     def count(rows: pa.Table) -> pa.Table:
         ids, part, linked = _linked(rows, kind, cosine)
