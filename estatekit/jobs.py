@@ -13,20 +13,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatekit.operators.keys import key_snapshot
+from estatekit.operators.keys import key_snapshot, unkeyed_snapshot
 from estatekit.plans import analytics, mart, reports
-from estatekit.schemas import RAW_COLUMNS
 from estatekit.sources.seeds import load_storey_seed, load_town_seed
-from estatekit.sources.tables import spread
 
 # Reporting date the mart is built for over the bundled history.
 MART_AS_OF = "2026-06-30"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table of ``data_dir``; sale rows and landed lines are spread over all cores."""
-    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-    return spread(df) if name in ("resale_raw", "landed_csv_lines") else df
+    """One input table of ``data_dir``."""
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def raw_sales(spark: SparkSession, data_dir: str, years=None) -> DataFrame:
@@ -36,8 +33,8 @@ def raw_sales(spark: SparkSession, data_dir: str, years=None) -> DataFrame:
     read. The filter reaches the Parquet scan, and since every copy of a
     fingerprint shares its month text, keys of the kept rows do not change.
     """
-    df = spark.read.parquet(f"{data_dir.rstrip('/')}/resale_raw.parquet")
-    return spread(df.where(month_in_years(years)) if years else df)
+    df = table(spark, data_dir, "resale_raw")
+    return df.where(month_in_years(years)) if years else df
 
 
 def month_in_years(years) -> "F.Column":
@@ -48,9 +45,11 @@ def month_in_years(years) -> "F.Column":
     return cond
 
 
-def history(spark: SparkSession, data_dir: str, years=None) -> DataFrame:
-    """All raw sale rows taken as one snapshot and keyed."""
-    return key_snapshot(raw_sales(spark, data_dir, years).select(*RAW_COLUMNS))
+def history(spark: SparkSession, data_dir: str, years=None, keyed: bool = True) -> DataFrame:
+    """All raw sale rows taken as one snapshot. Without ``keyed`` the keys are
+    NULL, here and in what is built from it, and no rows are shuffled for them."""
+    raw = raw_sales(spark, data_dir, years)
+    return key_snapshot(raw) if keyed else unkeyed_snapshot(raw)
 
 
 def seeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -60,9 +59,9 @@ def seeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
             load_storey_seed(spark, f"{d}/storey_bands.parquet"))
 
 
-def staging(spark: SparkSession, data_dir: str, years=None) -> DataFrame:
+def staging(spark: SparkSession, data_dir: str, years=None, keyed: bool = True) -> DataFrame:
     """The staging view: history with parsed date, storey bounds and lease parts."""
-    return mart.stage_resale(history(spark, data_dir, years))
+    return mart.stage_resale(history(spark, data_dir, years, keyed))
 
 
 def dims(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -72,17 +71,17 @@ def dims(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def fact(spark: SparkSession, data_dir: str, as_of: str = MART_AS_OF,
-         lookups: tuple[DataFrame, DataFrame] | None = None, years=None) -> DataFrame:
+         lookups: tuple[DataFrame, DataFrame] | None = None, years=None, keyed: bool = True) -> DataFrame:
     """The sales fact as of ``as_of``; pass ``lookups`` to reuse loaded
     dimensions and ``years`` to read only those years' sales."""
     regions, storeys = lookups or dims(spark, data_dir)
-    return mart.fact_resale(staging(spark, data_dir, years), regions, storeys, as_of)
+    return mart.fact_resale(staging(spark, data_dir, years, keyed), regions, storeys, as_of)
 
 
-def wide(spark: SparkSession, data_dir: str, as_of: str = MART_AS_OF, years=None) -> DataFrame:
+def wide(spark: SparkSession, data_dir: str, as_of: str = MART_AS_OF, years=None, keyed: bool = True) -> DataFrame:
     """The fact with year, town, region, mature-estate flag and storey category."""
     regions, storeys = dims(spark, data_dir)
-    return mart.wide_sales(fact(spark, data_dir, as_of, (regions, storeys), years), regions, storeys)
+    return mart.wide_sales(fact(spark, data_dir, as_of, (regions, storeys), years, keyed), regions, storeys)
 
 
 # -- keying and the mart ------------------------------------------------------
@@ -145,41 +144,41 @@ def build_mart_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def avg_price_by_flat_type_job(spark: SparkSession, data_dir: str, years=None, flat_types=None) -> DataFrame:
     """Average resale price per flat type."""
-    return reports.avg_price_by_flat_type(wide(spark, data_dir, years=years), years, flat_types)
+    return reports.avg_price_by_flat_type(wide(spark, data_dir, years=years, keyed=False), years, flat_types)
 
 
 def avg_price_by_remaining_lease_job(spark: SparkSession, data_dir: str, years=None, flat_types=None) -> DataFrame:
     """Average resale price per lease band within each flat type."""
-    return reports.avg_price_by_remaining_lease(wide(spark, data_dir, years=years), years, flat_types)
+    return reports.avg_price_by_remaining_lease(wide(spark, data_dir, years=years, keyed=False), years, flat_types)
 
 
 def avg_price_by_region_job(spark: SparkSession, data_dir: str, years=None, flat_types=None) -> DataFrame:
     """Average resale price per region."""
-    return reports.avg_price_by_region(wide(spark, data_dir, years=years), years, flat_types)
+    return reports.avg_price_by_region(wide(spark, data_dir, years=years, keyed=False), years, flat_types)
 
 
 def avg_price_drilldown_job(spark: SparkSession, data_dir: str, years=None, flat_types=None) -> DataFrame:
     """Average resale price per region and, below it, per town."""
-    return reports.avg_price_drilldown(wide(spark, data_dir, years=years), years, flat_types)
+    return reports.avg_price_drilldown(wide(spark, data_dir, years=years, keyed=False), years, flat_types)
 
 
 def avg_price_by_location_and_type_job(spark: SparkSession, data_dir: str, years=None, flat_types=None) -> DataFrame:
     """Average resale price per region, town and flat type."""
-    return reports.avg_price_by_location_and_type(wide(spark, data_dir, years=years), years, flat_types)
+    return reports.avg_price_by_location_and_type(wide(spark, data_dir, years=years, keyed=False), years, flat_types)
 
 
 def answer_report_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every logged dashboard request in one batch."""
-    return reports.answer_report_requests(wide(spark, data_dir),
+    return reports.answer_report_requests(wide(spark, data_dir, keyed=False),
                                           table(spark, data_dir, "report_requests"))
 
 
 # -- analyses over the wide sales ----------------------------------------------
 
-def _wide_job(fn):
+def _wide_job(fn, keyed: bool = False):
     """Wrap an analysis of the wide sales as a job of (spark, data_dir)."""
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return fn(wide(spark, data_dir))
+        return fn(wide(spark, data_dir, keyed=keyed))
     job.__name__ = f"{fn.__name__}_job"
     job.__doc__ = fn.__doc__
     return job
@@ -195,38 +194,38 @@ median_price_by_town_year_job = _wide_job(analytics.median_price_by_town_year)
 price_per_sqm_by_town_year_job = _wide_job(analytics.price_per_sqm_by_town_year)
 yoy_price_change_job = _wide_job(analytics.yoy_price_change)
 rolling_12m_avg_price_job = _wide_job(analytics.rolling_12m_avg_price)
-top_sales_per_town_year_job = _wide_job(analytics.top_sales_per_town_year)
+top_sales_per_town_year_job = _wide_job(analytics.top_sales_per_town_year, keyed=True)
 town_rank_by_price_per_sqm_job = _wide_job(analytics.town_rank_by_price_per_sqm)
 cumulative_sales_by_region_job = _wide_job(analytics.cumulative_sales_by_region)
-price_percentile_within_town_job = _wide_job(analytics.price_percentile_within_town)
+price_percentile_within_town_job = _wide_job(analytics.price_percentile_within_town, keyed=True)
 price_histogram_job = _wide_job(analytics.price_histogram)
 regional_price_spread_job = _wide_job(analytics.regional_price_spread)
 area_band_price_job = _wide_job(analytics.area_band_price)
-price_outliers_job = _wide_job(analytics.price_outliers)
+price_outliers_job = _wide_job(analytics.price_outliers, keyed=True)
 approx_price_quantiles_job = _wide_job(analytics.approx_price_quantiles)
 
 
 def monthly_sales_grid_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and mean price for every lookup town and calendar month."""
     regions, storeys = dims(spark, data_dir)
-    sales = mart.wide_sales(fact(spark, data_dir, MART_AS_OF, (regions, storeys)), regions, storeys)
+    sales = mart.wide_sales(fact(spark, data_dir, MART_AS_OF, (regions, storeys), keyed=False), regions, storeys)
     return analytics.monthly_sales_grid(sales, regions, MART_AS_OF)
 
 
 def block_sales_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, mean price and first and last sale per town, block and street."""
     regions, storeys = dims(spark, data_dir)
-    return analytics.block_sales_summary(fact(spark, data_dir, MART_AS_OF, (regions, storeys)), regions)
+    return analytics.block_sales_summary(fact(spark, data_dir, MART_AS_OF, (regions, storeys), keyed=False), regions)
 
 
 def lease_decay_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean price per sqm by whole years of remaining lease, per flat type."""
-    return analytics.lease_decay_curve(fact(spark, data_dir))
+    return analytics.lease_decay_curve(fact(spark, data_dir, keyed=False))
 
 
 def approx_distinct_addresses_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct addresses sold per town text."""
-    return analytics.approx_distinct_addresses(staging(spark, data_dir))
+    return analytics.approx_distinct_addresses(staging(spark, data_dir, keyed=False))
 
 
 def stratified_sample_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,7 +238,7 @@ def stratified_sample_sales_job(spark: SparkSession, data_dir: str) -> DataFrame
 def repeat_sale_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive sales of the same flat with the price change."""
     from estatekit.plans import models
-    return models.repeat_sale_pairs(mart.in_calendar(staging(spark, data_dir), MART_AS_OF))
+    return models.repeat_sale_pairs(mart.in_calendar(staging(spark, data_dir, keyed=False), MART_AS_OF))
 
 
 def repeat_sales_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,7 +258,7 @@ def price_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def town_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Towns grouped by price level, trend and flat mix."""
     from estatekit.plans import models
-    return models.town_clusters(wide(spark, data_dir))
+    return models.town_clusters(wide(spark, data_dir, keyed=False))
 
 
 # -- data quality -------------------------------------------------------------
@@ -289,7 +288,7 @@ def unmatched_lookup_values_job(spark: SparkSession, data_dir: str) -> DataFrame
     from estatekit.plans import quality
     regions, storeys = dims(spark, data_dir)
     return quality.unmatched_lookup_values(
-        mart.in_calendar(staging(spark, data_dir), MART_AS_OF), regions, storeys)
+        mart.in_calendar(staging(spark, data_dir, keyed=False), MART_AS_OF), regions, storeys)
 
 
 def seed_duplicate_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -361,7 +360,7 @@ def insert_new_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
     work = load.load_paths(run_dir(spark, "insert-new-keys"))
     load.merge_insert_only(spark, work["history"], keyed_snapshot_as_of(raw, "2025-12-31"), "2025-12-31")
     load.merge_insert_only(spark, work["history"],
-                           key_snapshot(current_snapshot(raw).select(*RAW_COLUMNS)), "current")
+                           key_snapshot(current_snapshot(raw)), "current")
     return (spark.read.schema(load.HISTORY_SCHEMA).parquet(work["history"])
             .where(F.col("source") == "current").drop("source"))
 
@@ -459,5 +458,5 @@ def price_index_by_region_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly repeat-sales index per region (2017-01 = 100 in each region)."""
     from estatekit.plans import models
     regions, _ = dims(spark, data_dir)
-    pairs = models.repeat_sale_pairs(mart.in_calendar(staging(spark, data_dir), MART_AS_OF))
+    pairs = models.repeat_sale_pairs(mart.in_calendar(staging(spark, data_dir, keyed=False), MART_AS_OF))
     return models.repeat_sales_index_by(spark, pairs, regions)

@@ -6,12 +6,9 @@ number among the rows sharing that fingerprint: ``<md5>-<n>``. Keys are
 deterministic, so loading the same snapshot twice yields the same keys and an
 insert-only merge treats the replay as a no-op.
 
-Numbering is the only step that needs rows of one fingerprint together. A
-fingerprint held by a large share of all rows would put them into one task,
-so :func:`number_copies` samples the input for such hot fingerprints and
-numbers them by counting and expanding instead: a partial aggregation
-collapses the copies map-side, and the counters are regenerated in bounded
-chunks spread over all tasks.
+Copies are never numbered one by one in a single task. Equal rows are counted,
+which collapses them before the shuffle; each distinct row learns where its
+numbers start; and the numbers are written out in chunks dealt over all tasks.
 """
 
 from __future__ import annotations
@@ -22,18 +19,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatekit.functions.columns import fingerprint, lenient_numeric
-from estatekit.schemas import KEYED_COLUMNS, RAW_COLUMNS, TYPED_COLUMNS
+from estatekit.schemas import KEYED_COLUMNS, KEYED_SCHEMA, RAW_COLUMNS, TYPED_COLUMNS
 
-# A fingerprint expected to hold more rows than this is numbered by the
-# count-and-expand path rather than inside one window partition.
-HOT_ROWS = 2_000_000
-# Fraction of rows sampled to find hot fingerprints.
-HOT_SAMPLE_FRACTION = 0.001
-# At most this many hot fingerprints take the count-and-expand path; the
-# window path numbers every other fingerprint exactly.
-MAX_HOT_KEYS = 10_000
-# Counters generated per expanded chunk.
-CHUNK_ROWS = 500_000
+# Numbers that one task writes out at a time.
+CHUNK_ROWS = 100_000
 
 
 def add_fingerprint(df: DataFrame, cols: Sequence[str] = RAW_COLUMNS,
@@ -42,106 +31,67 @@ def add_fingerprint(df: DataFrame, cols: Sequence[str] = RAW_COLUMNS,
     return df.withColumn(name, fingerprint(cols))
 
 
-# Hot fingerprints found per input plan. Which path numbers a fingerprint
-# never changes the result, so a list found on earlier data stays safe to use.
-_HOT_SEEN: dict[tuple, list[tuple]] = {}
+def numbered_rows(df: DataFrame, key: Sequence[str], first: str, last: str, number: str) -> DataFrame:
+    """Repeat every row for each ``number`` from its ``first`` to its ``last``.
 
-
-def _hot_keys(df: DataFrame, group_cols: Sequence[str], hot_rows: int,
-              fraction: float, seed: int, derive=None) -> list[tuple]:
-    memo = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), tuple(group_cols),
-            hot_rows, fraction, seed)
-    if memo not in _HOT_SEEN:
-        _HOT_SEEN[memo] = _sample_hot_keys(df, group_cols, hot_rows, fraction, seed, derive)
-    return _HOT_SEEN[memo]
-
-
-def _sample_hot_keys(df: DataFrame, group_cols: Sequence[str], hot_rows: int,
-                     fraction: float, seed: int, derive=None) -> list[tuple]:
-    threshold = max(2, int(hot_rows * fraction))
-    sample = df.sample(withReplacement=False, fraction=fraction, seed=seed)
-    sampled = (
-        (derive(sample) if derive else sample).select(*group_cols)
-        .groupBy(*group_cols).count()
-        .where(F.col("count") >= threshold)
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
-    )
-    return [tuple(r[c] for c in group_cols) for r in sampled.collect()]
+    Ranges are cut into chunks, which are dealt over the tasks by ``key`` and
+    chunk before they are written out, so a long range is the work of many.
+    """
+    step = F.lit(CHUNK_ROWS).cast("bigint")
+    chunks = df.withColumn("_chunk", F.explode(F.sequence(
+        F.col(first).cast("bigint"), F.col(last).cast("bigint"), step)))
+    end = F.least(F.col("_chunk") + step - 1, F.col(last).cast("bigint"))
+    return (chunks.repartition(*key, "_chunk")
+            .withColumn(number, F.explode(F.sequence(F.col("_chunk"), end))).drop("_chunk"))
 
 
 def number_copies(df: DataFrame, key: str = "row_md5sum",
                   order_cols: Sequence[str] = RAW_COLUMNS,
                   partition_cols: Sequence[str] = (),
-                  counter: str = "row_counter", *,
-                  hot_rows: int = HOT_ROWS,
-                  sample_fraction: float = HOT_SAMPLE_FRACTION,
-                  seed: int = 7, sample_from: DataFrame | None = None,
-                  derive=None) -> DataFrame:
+                  counter: str = "row_counter") -> DataFrame:
     """Number the rows sharing ``(partition_cols, key)`` 1..k.
 
     Rows are numbered in ``order_cols`` order, so rows that differ but share a
     fingerprint are numbered deterministically; identical rows are
-    interchangeable. The row count never changes. ``sample_from`` and
-    ``derive`` let the hot-key sample be drawn from the input before the key
-    is computed, so that only sampled rows are fingerprinted.
+    interchangeable. The row count never changes. ``df`` holds no columns
+    beyond the three kinds named.
     """
-    group_cols = [*partition_cols, key]
-    spec = Window.partitionBy(*group_cols).orderBy(*order_cols)
-    hot = (_hot_keys(sample_from if sample_from is not None else df, group_cols, hot_rows,
-                     sample_fraction, seed, derive if sample_from is not None else None)
-           if sample_fraction > 0 else [])
-    if not hot:
-        return df.withColumn(counter, F.row_number().over(spec).cast("bigint"))
-
-    hot_df = F.broadcast(df.sparkSession.createDataFrame(
-        hot, df.select(*group_cols).schema))
-    cold = (df.join(hot_df, group_cols, "left_anti")
-            .withColumn(counter, F.row_number().over(spec).cast("bigint")))
-
-    # Hot groups: collapse identical rows map-side, give each distinct row its
-    # counter offset within the group, then regenerate counters chunk by chunk.
-    value_cols = [c for c in df.columns if c not in group_cols]
-    variants = (df.join(hot_df, group_cols, "left_semi")
-                .groupBy(*group_cols, *value_cols).agg(F.count(F.lit(1)).alias("_n")))
-    before = Window.partitionBy(*group_cols).orderBy(*order_cols).rowsBetween(
-        Window.unboundedPreceding, -1)
-    variants = variants.withColumn(
-        "_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    chunks = (
-        variants
-        .withColumn("_chunk", F.explode(F.sequence(
-            F.lit(0).cast("bigint"), F.floor((F.col("_n") - 1) / F.lit(CHUNK_ROWS)).cast("bigint"))))
-        .withColumn("_first", F.col("_offset") + F.col("_chunk") * CHUNK_ROWS + 1)
-        .withColumn("_last", F.least(F.col("_offset") + F.col("_n"),
-                                     F.col("_first") + (CHUNK_ROWS - 1)))
-        .repartition(df.sparkSession.sparkContext.defaultParallelism)
-    )
-    expanded = (chunks
-                .withColumn(counter, F.explode(F.sequence("_first", "_last")))
-                .select(*df.columns, counter))
-    return cold.unionByName(expanded)
+    group = [*partition_cols, key]
+    distinct = df.groupBy(*group, *order_cols).agg(F.count(F.lit(1)).alias("_copies"))
+    through = Window.partitionBy(*group).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    ranges = (distinct.withColumn("_last", F.sum("_copies").over(through))
+              .withColumn("_first", F.col("_last") - F.col("_copies") + 1))
+    return numbered_rows(ranges, group, "_first", "_last", counter).select(*df.columns, counter)
 
 
-def key_rows(df: DataFrame, partition_cols: Sequence[str] = (), **numbering) -> DataFrame:
+def _typed() -> list:
+    return [lenient_numeric(c) if c in TYPED_COLUMNS else F.col(c) for c in RAW_COLUMNS]
+
+
+def key_rows(df: DataFrame, partition_cols: Sequence[str] = ()) -> DataFrame:
     """Key raw rows: fingerprint, numbering, ``unique_id`` and typed numbers.
 
     ``partition_cols`` key several snapshots at once, each over its own rows
-    (for example one per landed file). Extra columns are carried along.
+    (for example one per landed file).
     """
-    extra = [c for c in df.columns if c not in RAW_COLUMNS and c not in partition_cols]
-    base = df.select(*partition_cols, *RAW_COLUMNS, *extra)
-    fp = add_fingerprint(base)
-    numbered = number_copies(fp, partition_cols=partition_cols, sample_from=base,
-                             derive=add_fingerprint, **numbering)
-    typed = [lenient_numeric(c) if c in TYPED_COLUMNS else F.col(c) for c in RAW_COLUMNS]
-    return numbered.select(
+    rows = add_fingerprint(df.select(*partition_cols, *RAW_COLUMNS))
+    return number_copies(rows, partition_cols=partition_cols).select(
         *partition_cols,
         F.concat_ws("-", "row_md5sum", F.col("row_counter").cast("string")).alias("unique_id"),
-        "row_md5sum", "row_counter", *typed, *extra,
+        "row_md5sum", "row_counter", *_typed(),
     )
 
 
-def key_snapshot(raw: DataFrame, **numbering) -> DataFrame:
+def key_snapshot(raw: DataFrame) -> DataFrame:
     """Key one whole snapshot of raw sale rows (14 columns, rows unchanged)."""
-    return key_rows(raw.select(*RAW_COLUMNS), **numbering).select(*KEYED_COLUMNS)
+    return key_rows(raw).select(*KEYED_COLUMNS)
+
+
+def unkeyed_snapshot(raw: DataFrame) -> DataFrame:
+    """The rows of :func:`key_snapshot` with NULL keys.
+
+    Reports that only count and average sales need no keys; without them no
+    rows have to meet, so the scan feeds the report directly.
+    """
+    keys = [F.lit(None).cast(KEYED_SCHEMA[c].dataType).alias(c) for c in ("unique_id", "row_md5sum", "row_counter")]
+    return raw.select(*keys, *_typed()).select(*KEYED_COLUMNS)

@@ -125,10 +125,6 @@ def landed_files_in_order(lines: DataFrame) -> list[str]:
     return [r["file_name"] for r in names.collect()]
 
 
-def _names_frame(spark: SparkSession, names: list[str]) -> DataFrame:
-    return F.broadcast(spark.createDataFrame([(n,) for n in names], "file_name string"))
-
-
 def ingest_files(spark: SparkSession, lines: DataFrame, names: list[str], paths: dict) -> list[dict]:
     """Load the named landed files as one batch, in landing order.
 
@@ -141,17 +137,12 @@ def ingest_files(spark: SparkSession, lines: DataFrame, names: list[str], paths:
     """
     if not names:
         return []
-    batch = lines.join(_names_frame(spark, names), "file_name", "left_semi")
-    checks = {r["file_name"]: bool(r["has_all_columns"])
-              for r in landed.column_positions(batch).select("file_name", "has_all_columns").collect()}
-    accepted = [n for n in names if checks.get(n)]
-    landed_rows: dict[str, int] = {}
-    if accepted:
-        mine = batch.join(_names_frame(spark, accepted), "file_name", "left_semi")
-        for r in landed.land_snapshot_files(mine, paths["landed"]).collect():
-            landed_rows[r["file_name"]] = int(r["row_count"])
-        snapshots = (spark.read.parquet(paths["landed"])
-                     .join(_names_frame(spark, accepted), "file_name", "left_semi")
+    batch = lines.where(F.col("file_name").isin(names))
+    landed_rows = {r["file_name"]: int(r["row_count"])
+                   for r in landed.land_snapshot_files(batch, paths["landed"]).collect()}
+    if landed_rows:
+        # Only the folders of this batch are read.
+        snapshots = (spark.read.parquet(paths["landed"]).where(F.col("file_name").isin(list(landed_rows)))
                      .select("file_name", *RAW_COLUMNS))
         keyed = key_rows(snapshots, partition_cols=["file_name"])
         order = F.struct(landed.file_date(F.col("file_name")), F.col("file_name"))
@@ -161,11 +152,9 @@ def ingest_files(spark: SparkSession, lines: DataFrame, names: list[str], paths:
         append_new_rows(spark, paths["history"], first)
     inserted = {r["source"]: int(r["n"]) for r in
                 spark.read.schema(HISTORY_SCHEMA).parquet(paths["history"])
-                .join(_names_frame(spark, names).withColumnRenamed("file_name", "source"),
-                      "source", "left_semi")
-                .groupBy("source").agg(F.count(F.lit(1)).alias("n")).collect()}
+                .where(F.col("source").isin(names)).groupBy("source").agg(F.count(F.lit(1)).alias("n")).collect()}
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    report = [{"source": n, "accepted": bool(checks.get(n)),
+    report = [{"source": n, "accepted": n in landed_rows,
                "rows_landed": landed_rows.get(n, 0), "rows_inserted": inserted.get(n, 0),
                "loaded_at": now} for n in names]
     spark.createDataFrame([tuple(r[f] for f in LOAD_LOG_SCHEMA.fieldNames()) for r in report],
@@ -243,7 +232,7 @@ def mirror_latest_snapshot(spark: SparkSession, lines: DataFrame, work_dir: str)
     done = logged_sources(spark, log_path)
     pending = [n for n in landed_files_in_order(lines) if n not in done]
     if pending:
-        batch = lines.join(_names_frame(spark, pending), "file_name", "left_semi")
+        batch = lines.where(F.col("file_name").isin(pending))
         staged = f"{paths['mirror']}/_staged/{uuid.uuid4().hex[:12]}"
         key_rows(landed.read_landed_csv(batch), partition_cols=["file_name"]) \
             .write.partitionBy("file_name").parquet(staged)

@@ -142,21 +142,19 @@ def build_mart(spark: SparkSession, history: DataFrame, town_seed: DataFrame,
             "dim_regions": regions, "fact_resale": stored}
 
 
-def export_fact_by_month(fact: DataFrame, path: str, tasks_per_month: int = 16) -> DataFrame:
+def export_fact_by_month(fact: DataFrame, path: str) -> DataFrame:
     """Write the fact partitioned by sale year and month, replacing the
     folder, and report each written partition's rows and total price.
 
-    Each month is spread over up to ``tasks_per_month`` writers (by a hash of
-    the key), so a month holding a large share of the sales is not written
-    by one task.
+    Rows are rebalanced by month, which splits a large month over as many
+    writers as its size asks for.
     """
     spark = fact.sparkSession
-    salt = F.pmod(F.xxhash64("transaction_id"), F.lit(tasks_per_month))
     parts = fact.withColumn("year", F.year("date")).withColumn("month_number", F.month("date"))
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
     try:
-        (parts.repartition("year", "month_number", salt)
+        (parts.hint("rebalance", F.col("year"), F.col("month_number"))
          .write.mode("overwrite").partitionBy("year", "month_number").parquet(path))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)

@@ -2,9 +2,9 @@
 
 Tables are Parquet folders addressed by path, so the library works the same
 on a laptop and against a shared file system or object store. Replacing a
-table writes the new version to a fresh folder and then swaps a pointer, so a
-reader never sees a half-written table and a failed rebuild leaves the old
-version in place.
+table writes the new version to a fresh folder and then adds a pointer file
+with the next number. Readers follow the highest number, so they always find
+one whole version, and a failed rebuild leaves the old one in place.
 """
 
 from __future__ import annotations
@@ -14,6 +14,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+POINTER = "_CURRENT-"
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -32,15 +35,19 @@ def has_data(spark: SparkSession, path: str) -> bool:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically (write then rename)."""
+    """Write a new small text file, whole or not at all (write, then rename).
+
+    An existing file is never replaced: another writer was faster, and this
+    one fails.
+    """
     fs, hpath, jvm = _fs(spark, path)
     tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
     out = fs.create(tmp, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(hpath):
-        fs.delete(hpath, False)
-    fs.rename(tmp, hpath)
+    if fs.exists(hpath) or not fs.rename(tmp, hpath):
+        fs.delete(tmp, False)
+        raise FileExistsError(path)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -65,11 +72,10 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return spark.read.schema(schema).parquet(path)
 
 
-def replace_table(df: DataFrame, path: str, *, sort_within: list[str] | None = None,
-                  partition_by: list[str] | None = None) -> DataFrame:
+def replace_table(df: DataFrame, path: str, *, partition_by: list[str] | None = None) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return it read back.
 
-    The rows go to a new version folder; ``path/_CURRENT`` then names it.
+    The rows go to a new version folder; a new pointer file then names it.
     Readers use :func:`read_table`.
     """
     spark = df.sparkSession
@@ -79,13 +85,21 @@ def replace_table(df: DataFrame, path: str, *, sort_within: list[str] | None = N
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
-    write_text(spark, f"{path.rstrip('/')}/_CURRENT", version)
+    write_text(spark, f"{path.rstrip('/')}/{POINTER}{_last_pointer(spark, path) + 1}", version)
     return read_table(spark, path)
 
 
+def _last_pointer(spark: SparkSession, path: str) -> int:
+    """The highest pointer number of the table at ``path``, 0 without one."""
+    fs, hpath, _ = _fs(spark, path)
+    names = [f.getPath().getName() for f in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    return max((int(n[len(POINTER):]) for n in names if n.startswith(POINTER) and n[len(POINTER):].isdigit()), default=0)
+
+
 def current_version(spark: SparkSession, path: str) -> str | None:
-    text = read_text(spark, f"{path.rstrip('/')}/_CURRENT")
-    return text.strip() if text else None
+    """The folder that holds the table's current rows, None before the first write."""
+    last = _last_pointer(spark, path)
+    return read_text(spark, f"{path.rstrip('/')}/{POINTER}{last}") if last else None
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -120,10 +134,6 @@ def read_source(spark: SparkSession, name: str, namespace: str | None = None) ->
     return spark.table(f"{namespace}.{name}" if namespace else name)
 
 
-# Largest landed-file count whose header table is broadcast to the lines.
-BROADCAST_ROW_LIMIT = 100_000
-
-
 def staged(df: DataFrame) -> DataFrame:
     """Write a derived join side (an aggregate of a large input that is small
     in practice) to a staging table in the shared folder and read it back.
@@ -139,21 +149,3 @@ def staged(df: DataFrame) -> DataFrame:
     path = f"{run_dir(df.sparkSession, 'staged')}/part"
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan whose files give fewer splits than the session has
-    cores (for example one file holding a single large row group) over all
-    cores, so that per-row work such as fingerprinting runs in parallel.
-
-    Rows are hashed on their position in the scan, which spreads even a run
-    of identical rows evenly. Inputs that already split into enough tasks
-    pass through unchanged, so no shuffle is added where the scan is
-    parallel.
-    """
-    from pyspark.sql import functions as F
-
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, F.monotonically_increasing_id())
-    return df

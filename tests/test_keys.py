@@ -1,9 +1,10 @@
 """Laws of the keying: row count kept, keys unique and independent of layout,
-and the hot-fingerprint path numbering exactly like the window path."""
+and copies of a row numbered without gaps however many there are."""
 
 from pyspark.sql import functions as F
 
 from estatekit import jobs
+from estatekit.operators import keys
 from estatekit.operators.keys import key_rows, key_snapshot
 from estatekit.schemas import RAW_COLUMNS, RAW_SCHEMA
 from test_columns import BASE
@@ -28,19 +29,18 @@ def test_keys_ignore_order_and_partitioning(spark, data_root):
     assert a == b
 
 
-def test_hot_fingerprints_numbered_like_window(spark):
-    # A made-up snapshot in which one sale is repeated 2,000 times and a few
-    # others a handful of times.
-    base = tuple(BASE[c] for c in RAW_COLUMNS)
-    other = tuple({**BASE, "block": "7"}[c] for c in RAW_COLUMNS)
-    rows = [base] * 2000 + [other] * 3 + [tuple({**BASE, "block": str(i)}[c] for c in RAW_COLUMNS)
-                                          for i in range(50)]
-    raw = spark.createDataFrame(rows, RAW_SCHEMA).repartition(5)
-    window = key_snapshot(raw, sample_fraction=0)
-    hot = key_snapshot(raw, sample_fraction=1.0, hot_rows=100)
-    assert _ids(window) == _ids(hot)
-    counters = sorted(r.row_counter for r in hot.where(F.col("block") == "101A").collect())
-    assert counters == list(range(1, 2001))
+def test_copies_and_variants_share_one_sequence(spark, monkeypatch):
+    # A made-up snapshot: one sale 2,000 times, and the same fingerprint from a NULL and an empty text.
+    monkeypatch.setattr(keys, "CHUNK_ROWS", 7)
+    row = lambda **texts: tuple({**BASE, **texts}[c] for c in RAW_COLUMNS)
+    rows = [row()] * 2000 + [row(flat_model=None)] * 20 + [row(flat_model="")] * 30 + [row(block=str(i)) for i in range(50)]
+    keyed = key_snapshot(spark.createDataFrame(rows, RAW_SCHEMA).repartition(5)).collect()
+    numbers = {}
+    for r in keyed:
+        numbers.setdefault(r.row_md5sum, []).append(r.row_counter)
+    assert sorted(map(len, numbers.values())) == [1] * 50 + [50, 2000]
+    assert all(sorted(n) == list(range(1, len(n) + 1)) for n in numbers.values())
+    assert {r.row_counter for r in keyed if r.flat_model is None} == set(range(1, 21))
 
 
 def test_per_file_keying(spark):
@@ -50,14 +50,17 @@ def test_per_file_keying(spark):
     assert got == [("a", 1), ("a", 2), ("b", 1)]
 
 
-def test_counters_expand_across_chunks(spark, monkeypatch):
-    from estatekit.operators import keys, snapshots
+def test_ranges_are_written_out_across_chunks(spark, monkeypatch):
     monkeypatch.setattr(keys, "CHUNK_ROWS", 7)
-    monkeypatch.setattr(snapshots, "CHUNK_ROWS", 7)
-    base = tuple(BASE[c] for c in RAW_COLUMNS)
-    raw = spark.createDataFrame([base] * 100, RAW_SCHEMA).repartition(3)
-    hot = key_snapshot(raw, sample_fraction=1.0, hot_rows=10)
-    assert sorted(r.row_counter for r in hot.collect()) == list(range(1, 101))
     ranges = spark.createDataFrame([("a", 1, 50), ("b", 3, 3)], "k string, lo long, hi long")
-    got = sorted((r.k, r.n) for r in snapshots._expand(ranges, "lo", "hi", "n").collect())
+    got = sorted((r.k, r.n) for r in keys.numbered_rows(ranges, ["k"], "lo", "hi", "n").collect())
     assert got == [("a", i) for i in range(1, 51)] + [("b", 3)]
+
+
+def test_reports_need_no_shuffle_for_keys(spark, data_root):
+    keyless = jobs.history(spark, f"{data_root}/odd", keyed=False)
+    keyed = jobs.history(spark, f"{data_root}/odd")
+    assert keyless.dtypes == keyed.dtypes
+    texts = [c for c in keyed.columns if c in RAW_COLUMNS]
+    assert keyless.select(texts).exceptAll(keyed.select(texts)).isEmpty() and keyless.count() == keyed.count()
+    assert "Exchange" not in keyless._jdf.queryExecution().executedPlan().toString()
