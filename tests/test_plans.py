@@ -22,7 +22,7 @@ def test_keying_has_one_window(spark, data_root):
 
 
 def test_aggregate_reports_skip_the_keying_window(spark, data_root):
-    df = reports.avg_price_by_region(jobs.wide(spark, f"{data_root}/sf0.001"))
+    df = reports.avg_price_by_region(jobs.wide(spark, f"{data_root}/sf0.001", keyed=False))
     assert "Window" not in _plan(df)
 
 
@@ -37,8 +37,7 @@ def test_year_slicer_reaches_the_scan(spark, data_root, workdir):
 
 
 def test_scan_reads_only_needed_columns(spark, data_root):
-    df = reports.avg_price_by_region(jobs.wide(spark, f"{data_root}/sf0.001"))
-    plan = _plan(df)
+    plan = _plan(jobs.avg_price_by_region_job(spark, f"{data_root}/sf0.001"))
     scan = [line for line in plan.splitlines() if "resale_raw" in line and "ReadSchema" in line][0]
     for unused in ("block", "street_name", "flat_model", "lease_commence_date"):
         assert unused not in scan.split("ReadSchema")[1]
@@ -60,7 +59,7 @@ def test_stored_fact_is_in_date_order(spark, data_root, workdir):
 
 def test_history_join_reads_buckets_in_place(spark, data_root, workdir):
     from estatekit.operators import load
-    raw = jobs.raw_sales(spark, f"{data_root}/sf0.001").select(*jobs.RAW_COLUMNS)
+    raw = jobs.raw_sales(spark, f"{data_root}/sf0.001")
     history = f"{workdir}/history"
     load.merge_insert_only(spark, history, jobs.key_snapshot(raw), "first")
     name = load.history_table(spark, history)
