@@ -70,14 +70,14 @@ def distinct_keys(keys: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.nda
     return keys[starts], np.add.reduceat(other, starts, dtype=np.int64) if len(starts) else starts
 
 
-def key_counts(blocks: DataFrame, keys_of: Keys) -> DataFrame:
+def key_counts(blocks: DataFrame, keys_of: Keys, most: int = MANY) -> DataFrame:
     """For every block and key range: the corpus-wide document counts of the block's keys, in key order.
 
     ``keys_of`` gives the keys of a block's texts and the text of each, in
     text order. Keys are compared by 32 bits within their range; the rare
-    strangers that agree there only raise a count.
+    strangers that agree there only raise a count. Counts stop at ``most``.
     """
-    parts = ranges(blocks)
+    parts, number = ranges(blocks), np.min_scalar_type(most)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -86,7 +86,7 @@ def key_counts(blocks: DataFrame, keys_of: Keys) -> DataFrame:
                 keys, counts = distinct_keys(*keys_of(text, offsets))
                 part = ((keys >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
                 cuts = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
-                low, counts = keys.astype(np.uint32), np.minimum(counts, MANY).astype(np.uint8)
+                low, counts = keys.astype(np.uint32), np.minimum(counts, most).astype(number)
                 some = np.flatnonzero(np.diff(cuts))
                 yield pa.RecordBatch.from_arrays([
                     pa.array(some, pa.int32()), pa.array([block.as_py()] * len(some), pa.int64()),
@@ -96,9 +96,9 @@ def key_counts(blocks: DataFrame, keys_of: Keys) -> DataFrame:
 
     def add(rows: pa.Table) -> pa.Table:
         keys = np.frombuffer(b"".join(rows["keys"].to_pylist()), np.uint32)
-        counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), np.uint8)
+        counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), number)
         _, at = np.unique(keys, return_inverse=True)
-        total = np.minimum(np.bincount(at, counts), MANY).astype(np.uint8)[at]
+        total = np.minimum(np.bincount(at, counts), most).astype(number)[at]
         ends = np.cumsum([len(k.as_buffer()) // 4 for k in rows["keys"]])
         return pa.table({"part": rows["part"], "block": rows["block"],
                          "counts": pa.array([total[a:b].tobytes() for a, b in zip(np.append(0, ends), ends)], pa.binary())})
@@ -107,9 +107,9 @@ def key_counts(blocks: DataFrame, keys_of: Keys) -> DataFrame:
     return sent.groupBy("part").applyInArrow(add, "part int, block long, counts binary")
 
 
-def counted(keys: np.ndarray, rows: pa.Table) -> np.ndarray:
-    """The counts that came back for a block, for each of its keys."""
+def counted(keys: np.ndarray, rows: pa.Table, most: int = MANY) -> np.ndarray:
+    """The counts up to ``most`` that came back for a block, for each of its keys."""
     order = np.argsort(rows["part"].to_numpy())
     bodies = rows["counts"].to_pylist()
-    counts = np.frombuffer(b"".join(bodies[i] for i in order), np.uint8)
+    counts = np.frombuffer(b"".join(bodies[i] for i in order), np.min_scalar_type(most))
     return counts[np.searchsorted(np.unique(keys), keys)] if len(keys) else counts

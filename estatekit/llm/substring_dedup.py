@@ -8,6 +8,10 @@ the suffixes are sorted by bucket-pointer refinement: they start in buckets of
 equal first bytes, and buckets are refined by the buckets of the suffixes
 further on, which doubles the sorted depth each time. Windows in one bucket of
 full depth are equal, and all but those of the smallest document go.
+
+A line that very many documents share has a different passage at its edges in
+each of them. The windows of such an anchor are dealt out one by one, by their
+own hash, so that no task gets all its passages.
 """
 
 from __future__ import annotations
@@ -22,6 +26,9 @@ from estatekit.llm.textbytes import mix, rolling_hashes, span_hashes
 
 LENGTH, GRAM = 50, 24
 
+# Documents from which an anchor's windows are dealt out singly; up to there its passages take about 1 MB.
+COMMON = 1 << 14
+
 
 def anchors(text: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of windows with one anchor: anchor, first window, end of the last one, and text of each run."""
@@ -79,32 +86,49 @@ def _runs(begin: np.ndarray, end: np.ndarray) -> np.ndarray:
     return np.stack([begin[np.append(0, cut + 1)], reach[np.append(cut, len(begin) - 1)]], axis=1).ravel()
 
 
+def _repeats(same: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Which spans a smaller document has too; ``same`` holds their hashes."""
+    order = np.lexsort((owner, same))
+    return owner > owner[order][np.searchsorted(same[order], same)]
+
+
 def _shared_passages(blocks: DataFrame) -> DataFrame:
-    """Passages with a shared anchor by key range, and under a negative range of its own what a block can decide alone."""
-    counts = key_counts(blocks, lambda text, offsets: anchors(text, offsets)[::3])
+    """Passages with a shared anchor by key range, and under a negative range of its own what a block can decide alone.
+
+    Ranges of single windows follow those of the passages. They have the
+    hashes of the windows for passages, and no sizes.
+    """
+    counts = key_counts(blocks, lambda text, offsets: anchors(text, offsets)[::3], COMMON)
     parts = ranges(blocks)
 
     def read(body: pa.Table, rows: pa.Table) -> pa.Table:
         ids, text, offsets = unpacked(body["body"][0])
         key, start, stop, doc = anchors(text, offsets)
-        shared = counted(key, rows) > 1
-        key, start, stop, owner = key[shared], start[shared], stop[shared], ids[doc[shared]]
+        often = counted(key, rows, COMMON)
+        few, common = (often > 1) & (often < COMMON), np.flatnonzero(often >= COMMON)
+        windows = stop[common] - start[common] - LENGTH + 1
+        single = np.repeat(start[common] - np.cumsum(windows) + windows, windows) + np.arange(windows.sum())
+        owner = ids[np.concatenate([doc[few], np.repeat(doc[common], windows)])]
+        key, start, stop = key[few], np.append(start[few], single), np.append(stop[few], single + LENGTH)
         # Of equal passages, the smallest document's goes on; the others are known to repeat it.
         same = span_hashes(text, start, stop)
-        order = np.lexsort((owner, same))
-        least = owner[order][np.searchsorted(same[order], same)] if len(same) else owner
-        gone = owner > least
+        key = np.append(key, same[len(key):])
+        part = (((key >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)).astype(np.int64)
+        part[len(part) - len(single):] += parts
+        gone = _repeats(same, owner)
         alone = np.zeros(len(text) + 1, np.int64)
         np.add.at(alone, start[gone], 1)
         np.add.at(alone, stop[gone], -1)
         edge = np.flatnonzero(np.diff(np.concatenate([[0], np.cumsum(alone) > 0, [0]]).astype(np.int8)))
-        key, start, stop, owner = key[~gone], start[~gone], stop[~gone], owner[~gone]
-        part = (((key >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)).astype(np.int64)
+        key, start, stop, owner, part = key[~gone], start[~gone], stop[~gone], owner[~gone], part[~gone]
         order = np.argsort(part, kind="stable")
         some, first = np.unique(part[order], return_index=True)
         block = body["block"][0].as_py()
         sent = [(-1 - block, b"", [], [], [], edge)]
         for p, own in zip(some, np.split(order, first[1:]) if len(some) else []):
+            if p >= parts:
+                sent.append((int(p), key[own].tobytes(), None, None, owner[own], start[own]))
+                continue
             joined = b"".join(text[a:b].tobytes() for a, b in zip(start[own], stop[own]))
             sent.append((int(p), pa.compress(joined, "zstd", asbytes=True), key[own].astype(np.uint32).tobytes(),
                          stop[own] - start[own], owner[own], start[own]))
@@ -117,14 +141,26 @@ def _shared_passages(blocks: DataFrame) -> DataFrame:
         read, "part long, block long, passages binary, keys binary, sizes array<int>, owners array<long>, places array<long>")
 
 
+def _by_block(rows: pa.Table, row: np.ndarray, begin: np.ndarray, end: np.ndarray) -> pa.Table:
+    """The runs that spans cover in the block of each row."""
+    order = np.lexsort((begin, row))
+    row, begin, end = row[order], begin[order], end[order]
+    cuts = np.searchsorted(row, np.arange(rows.num_rows + 1))
+    return pa.table({"block": rows["block"], "runs": pa.array(
+        [_runs(begin[a:b], end[a:b]) for a, b in zip(cuts[:-1], cuts[1:])], pa.list_(pa.int64()))})
+
+
 def _repeated(rows: pa.Table) -> pa.Table:
     """Byte runs of each block whose windows a smaller document has too."""
     flat = lambda name: rows[name].combine_chunks().flatten().to_numpy(zero_copy_only=False)
     if rows["part"][0].as_py() < 0:
         return pa.table({"block": rows["block"], "runs": rows["places"]})
-    size, owner, place = flat("sizes").astype(np.int64), flat("owners"), flat("places")
-    many = [len(s) for s in rows["sizes"]]
-    row = np.repeat(np.arange(rows.num_rows), many)
+    owner, place = flat("owners"), flat("places")
+    row = np.repeat(np.arange(rows.num_rows), [len(p) for p in rows["places"]])
+    if rows["sizes"].null_count:
+        gone = _repeats(np.frombuffer(b"".join(rows["passages"].to_pylist()), np.uint64), owner)
+        return _by_block(rows, row[gone], place[gone], place[gone] + LENGTH)
+    size = flat("sizes").astype(np.int64)
     bytes_in = np.bincount(row, size, rows.num_rows).astype(int)
     text = np.frombuffer(b"".join(pa.decompress(p.as_buffer(), int(n), "zstd", asbytes=True)
                                   for p, n in zip(rows["passages"], bytes_in)), np.uint8)
@@ -132,8 +168,7 @@ def _repeated(rows: pa.Table) -> pa.Table:
     start = np.cumsum(size) - size
     # Whole passages that a smaller document has go at once.
     same = span_hashes(text, start, start + size)
-    order = np.lexsort((owner, same))
-    whole = owner > owner[order][np.searchsorted(same[order], same)]
+    whole = _repeats(same, owner)
     # Windows can also repeat where passages of one anchor differ around them; those are sorted.
     left = np.flatnonzero(~whole)
     pair = np.unique(np.stack([anchor[left].astype(np.uint64), same[left]]), axis=1)[0]
@@ -152,12 +187,7 @@ def _repeated(rows: pa.Table) -> pa.Table:
         gone = np.flatnonzero(owner[left][which] > least[bucket])
         window = place[left][which[gone]] + step[gone]
         found.append((row[left][which[gone]], window, window + LENGTH))
-    row, begin, end = (np.concatenate(c) for c in zip(*found))
-    order = np.lexsort((begin, row))
-    row, begin, end = row[order], begin[order], end[order]
-    cuts = np.searchsorted(row, np.arange(rows.num_rows + 1))
-    return pa.table({"block": rows["block"], "runs": pa.array(
-        [_runs(begin[a:b], end[a:b]) for a, b in zip(cuts[:-1], cuts[1:])], pa.list_(pa.int64()))})
+    return _by_block(rows, *(np.concatenate(c) for c in zip(*found)))
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:

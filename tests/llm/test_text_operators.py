@@ -5,8 +5,10 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from estatekit.llm import decontamination, embedding_dedup, ngram_join, pieces, pseudonyms, secrets, sharding, substring_dedup, toxicity
+from estatekit.llm.census import text_blocks
 
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau upsilon".split()
 
@@ -57,7 +59,9 @@ def test_near_duplicate_groups_equal_all_pairs(docs, texts, length, percent):
     assert got == {i: (len(s), want[i]) for i, s in sets.items()}
 
 
-def test_repeated_passages_equal_all_windows(docs, texts):
+@pytest.mark.parametrize("common", [substring_dedup.COMMON, 3])
+def test_repeated_passages_equal_all_windows(docs, texts, common, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "COMMON", common)
     first = {}
     for i, text in texts:
         body = (text or "").encode()
@@ -74,6 +78,19 @@ def test_repeated_passages_equal_all_windows(docs, texts):
         assert sum(r.stop - r.start for r in got[i].removed) == gone.sum()
 
 
+def test_line_of_very_many_documents_is_dealt_out(spark):
+    line = "This line stands in every document, between texts of its own."
+    context = lambda seed: F.sha2(F.concat(F.lit(seed), F.col("id").cast("string")), 256)
+    docs = spark.range(20000).select("id", F.concat(context("a"), F.lit(line), context("b")).alias("text"))
+    passages = substring_dedup._shared_passages(text_blocks(docs)).where("part >= 0")
+    dealt = [r.n for r in passages.groupBy("part").agg(F.sum(F.size("owners")).alias("n")).collect()]
+    assert max(dealt) < 0.1 * sum(dealt)
+    got = substring_dedup.remove_repeated_passages(docs).select("id", F.expr("aggregate(removed, 0L, (n, r) -> n + r.stop - r.start)").alias("n"))
+    # A few letters around the line can agree with an earlier document's by chance.
+    assert got.where("id = 0 and n = 0").count() == 1
+    assert got.where(F.col("n").between(len(line), len(line) + 12)).count() == 19999
+
+
 def test_benchmark_passages(spark):
     passage = " ".join(WORDS[:12])
     items = spark.createDataFrame([("a", passage), ("b", "Tau rho"), ("c", None), ("d", "")], "item_id string, text string")
