@@ -17,12 +17,20 @@ ROUNDS = 4
 
 # Digits that stand alone, neither part of a longer number nor of a word.
 _ALONE, _END = r"(?<![\w.+-])", r"(?![\w])"
+# One more digit of an international number, which may follow a separator or stand in brackets.
+_NEXT = r"(?:[ .-]?\(?\d\)?)"
+# Numbers with an area code set off, then international ones of 7 to 15 digits (11 after +1), then national ones in
+# groups set off by spaces: 10 digits, or 9 to 11 that start with 0.
+_PHONES = (r"(?:\+?\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[.-])\d{3,4}[ .-]?\d{4}" + _END,
+           r"\+(?:1" + _NEXT + r"{10}|[2-9]" + _NEXT + r"{6,14})" + _END,
+           r"(?:1 )?\d{3} \d{3} \d{4}" + _END,
+           r"(?=\d{2,5} \d{2})0\d(?: ?\d){7,9}" + _END)
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     "date": _ALONE + r"(?:\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})" + _END,
     "address": _ALONE + r"\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)",
     "social": _ALONE + r"\d{3}-\d{2}-\d{4}" + _END,
-    "phone": r"(?<![\w.+-])(?:\+?\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[.-])\d{3,4}[ .-]?\d{4}" + _END,
+    "phone": _ALONE + "(?:" + "|".join(_PHONES) + ")",
     "card": _ALONE + r"(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{1,7})" + _END,
 }
 # The group that repeats a card's separator is the only one, so it is number 1 here too.
@@ -30,6 +38,7 @@ ANY = "|".join(PATTERNS.values())
 
 # Dates are permuted among the 250 * 292 days from 1900-01-01 on.
 _FIRST_DAY, _DAY_ROWS, _DAY_COLUMNS = "1900-01-01", 250, 292
+_MONTH_FIRST = "MM/dd/yyyy"
 
 
 def keyed_number(key: str, turn: int, value: F.Column, i: F.Column | int = 0) -> F.Column:
@@ -81,17 +90,23 @@ def _digits(text: F.Column) -> F.Column:
 
 
 def _date(text: F.Column, form: F.Column, key: str) -> F.Column:
-    day = F.datediff(F.try_to_timestamp(text, form).cast("date"), F.lit(_FIRST_DAY).cast("date"))
-    start = F.struct((day / _DAY_COLUMNS).cast("int").alias("a"), (day % _DAY_COLUMNS).alias("b"))
+    first = F.lit(_FIRST_DAY).cast("date")
+    day = F.datediff(F.try_to_timestamp(text, form).cast("date"), first)
 
     def turn(v, i):
         moved = lambda own, other, many: (v[own] + keyed_number(key, i, v[other].cast("string"))) % many
         return (F.struct(moved("a", "b", _DAY_ROWS).alias("a"), v["b"].alias("b")) if i % 2 == 0
                 else F.struct(v["a"].alias("a"), moved("b", "a", _DAY_COLUMNS).alias("b")))
 
-    new = F.element_at(F.transform(F.array(_turns(start, turn)), lambda v: v["a"] * _DAY_COLUMNS + v["b"]), 1)
+    def permute(day):
+        start = F.struct((day / _DAY_COLUMNS).cast("int").alias("a"), (day % _DAY_COLUMNS).alias("b"))
+        return F.element_at(F.transform(F.array(_turns(start, turn)), lambda v: v["a"] * _DAY_COLUMNS + v["b"]), 1)
+
+    # Month-first dates are permuted on until the new one cannot be read day-first either; else two values could meet.
+    again = F.when(form == _MONTH_FIRST, F.sequence(F.lit(1), F.lit(64))).otherwise(F.array().cast("array<int>"))
+    new = F.aggregate(again, permute(day), lambda d, _: F.when(F.dayofmonth(F.date_add(first, d)) <= 12, permute(d)).otherwise(d))
     inside = day.between(0, _DAY_ROWS * _DAY_COLUMNS - 1)
-    return F.when(inside, F.call_function("date_format", F.date_add(F.lit(_FIRST_DAY).cast("date"), new), form))
+    return F.when(inside, F.call_function("date_format", F.date_add(first, new), form))
 
 
 def _address(text: F.Column, key: str) -> F.Column:
@@ -108,7 +123,8 @@ def _address(text: F.Column, key: str) -> F.Column:
 def pseudonym(found: F.Column, key: str) -> F.Column:
     """The kind and the pseudonym of a matched text; the latter is null when the value does not hold up."""
     at, size = F.instr(found, "@"), F.length(found)
-    date_form = (F.when(found.rlike(r"^\d{4}-\d{2}-\d{2}$"), "yyyy-MM-dd").when(found.rlike(r"^\d{2}/\d{2}/\d{4}$"), "dd/MM/yyyy")
+    slashed = F.when(F.try_to_timestamp(found, F.lit("dd/MM/yyyy")).isNull(), _MONTH_FIRST).otherwise("dd/MM/yyyy")
+    date_form = (F.when(found.rlike(r"^\d{4}-\d{2}-\d{2}$"), "yyyy-MM-dd").when(found.rlike(r"^\d{2}/\d{2}/\d{4}$"), slashed)
                  .when(found.rlike(r"^\d{2}\.\d{2}\.\d{4}$"), "dd.MM.yyyy"))
     kind = F.when(at > 0, "email").when(date_form.isNotNull(), "date")
     for name in ("address", "social", "phone"):
@@ -134,7 +150,8 @@ def pseudonymise(docs: DataFrame, key: str, *, text: str = "text", kinds: str |
 
     Values that only look like personal data stay: card numbers with a wrong
     check digit, days that no calendar has or that lie outside 1900 to 2099,
-    addresses with a number over 255. Null texts stay null and empty ones
+    addresses with a number over 255. Slashed dates are read day-first, and
+    month-first where that gives no day. Null texts stay null and empty ones
     empty. ``kinds`` names a column to add (or replace) with the kind of every
     replaced value in text order. Rows never leave their partition.
     """

@@ -145,6 +145,21 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(digits)) % 10 == 0
 
 
+def test_pseudonyms_of_phone_forms_and_month_first_dates(spark):
+    # All personal data is made up for the test.
+    phones = ["555 123 4567", "+14155551234", "+44 20 7946 0958", "+33 1 23 45 67 89", "+44 (0)20 7946 0958", "020 7946 0958", "+1 415 555 1234"]
+    dates = [f"{m:02}/{d}/1999" for m in range(1, 13) for d in range(13, 29)]
+    plain = ["13/31/1999", "123 456 789", "12 34 56", "+12345", "+1234567890123456", "2024 2025 2026"]
+    docs = spark.createDataFrame(list(enumerate(phones + dates + plain)), "id long, body string").selectExpr("id", "concat('on ', body, ' 12x') as text")
+    got = [r for r in pseudonyms.pseudonymise(docs, "key", kinds="kinds").orderBy("id").collect()]
+    new = [r.text[3:-4] for r in got]
+    assert [r.kinds for r in got] == [["phone"]] * len(phones) + [["date"]] * len(dates) + [[]] * len(plain)
+    assert all(a != b and re.sub("[0-9]", "9", a) == re.sub("[0-9]", "9", b) for a, b in zip(phones, new))
+    moved = new[len(phones):-len(plain)]
+    assert len(set(moved)) == len(dates) and all(int(d[:2]) <= 12 < int(d[3:5]) for d in moved)
+    assert new[-len(plain):] == plain
+
+
 def test_links_of_embeddings(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(40, 16))
