@@ -131,13 +131,17 @@ def wide_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide(spark, data_dir)
 
 
-def build_mart_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fully refresh staging, dimensions and fact; return the stored fact."""
+def build_mart_job(spark: SparkSession, data_dir: str, namespace: str | None = None, history_name: str = "resale_raw.parquet",
+                   as_of: str = MART_AS_OF) -> DataFrame:
+    """Fully refresh staging, dimensions and fact; return the stored fact.
+
+    History is table ``history_name`` of ``namespace``, a catalog database or
+    a folder; by default the raw sales of ``data_dir``, keyed on the way."""
+    from estatekit.pipeline import refresh_mart
     from estatekit.session import run_dir
-    towns, storeys = seeds(spark, data_dir)
-    out = mart.build_mart(spark, history(spark, data_dir), towns, storeys,
-                          run_dir(spark, "mart"), as_of=MART_AS_OF)
-    return out["fact_resale"]
+    d = data_dir.rstrip("/")
+    return refresh_mart(spark, namespace or d, f"{d}/town_lookup.parquet", f"{d}/storey_bands.parquet",
+                        run_dir(spark, "mart"), as_of, history_name)["fact_resale"]
 
 
 # -- average-price reports ----------------------------------------------------
@@ -261,6 +265,20 @@ def town_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.town_clusters(wide(spark, data_dir, keyed=False))
 
 
+def comparable_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sale beside the value that recent sales of similar flats give it."""
+    from estatekit.plans import valuation
+    return valuation.comparable_sales(*[mart.in_calendar(staging(spark, data_dir, keyed=keyed), MART_AS_OF)
+                                        for keyed in (True, False)])
+
+
+def price_drivers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What area, storey and lease each add to the price, per town."""
+    from estatekit.plans import valuation
+    return valuation.price_drivers(mart.in_calendar(staging(spark, data_dir, keyed=False), MART_AS_OF),
+                                   dims(spark, data_dir)[0])
+
+
 # -- data quality -------------------------------------------------------------
 
 def raw_value_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -350,6 +368,18 @@ def withdrawn_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return withdrawn_sales(raw_sales(spark, data_dir))
 
 
+def monthly_price_revisions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How later snapshots changed each sale month's count and mean price."""
+    from estatekit.operators.revisions import monthly_price_revisions
+    return monthly_price_revisions(raw_sales(spark, data_dir))
+
+
+def sale_corrections_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Withdrawn sales beside the rows that replaced them the same day."""
+    from estatekit.operators.revisions import sale_corrections
+    return sale_corrections(raw_sales(spark, data_dir))
+
+
 def insert_new_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """New keys of the current snapshot, appended to a history holding the
     2025-12-31 snapshot; returns the appended rows."""
@@ -413,6 +443,34 @@ def land_snapshot_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed.land_snapshot_files(lines(spark, data_dir), f"{run_dir(spark, 'landing')}/landed")
 
 
+def external_snapshot_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land every accepted file, then read the newest one of each feed as a table over those files."""
+    from estatekit.session import run_dir
+    from estatekit.sources import landed
+    folder = f"{run_dir(spark, 'landing')}/landed"
+    landed.land_snapshot_files(lines(spark, data_dir), folder)
+    return landed.register_newest_snapshots(spark, "newest_snapshots", folder)
+
+
+def publication_periods_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each keyed sale of a feed was published, withdrawn and published again."""
+    from estatekit.operators.periods import publication_periods
+    from estatekit.session import run_dir
+    return publication_periods(spark, lines(spark, data_dir), f"{run_dir(spark, 'periods')}/publication_periods")
+
+
+def ingest_snapshot_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landed files as a stream, one file per batch; return the history."""
+    from estatekit.operators import load
+    from estatekit.session import run_dir
+    from estatekit.streaming import jobs as streams
+    out = run_dir(spark, "stream-ingest")
+    files = lines(spark, data_dir)
+    streams.announce_files(spark, load.landed_files_in_order(files), f"{out}/manifest")
+    streams.ingest_snapshot_stream(spark, f"{out}/manifest", files, out, f"{out}/checkpoint")
+    return load.read_history(spark, load.load_paths(out)["history"])
+
+
 def ingest_landed_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every landed file insert-only into a fresh history; return it."""
     from estatekit.operators import load

@@ -22,7 +22,7 @@ from estatekit.operators.keys import key_rows
 from estatekit.schemas import KEYED_COLUMNS, KEYED_SCHEMA, RAW_COLUMNS
 from estatekit.sources import landed
 from estatekit.sources.tables import (
-    ensure_table, has_data, read_table, read_text, replace_table, write_text,
+    ensure_table, has_data, read_table, read_text, replace_table, staged, write_text,
 )
 
 HISTORY_SCHEMA = T.StructType(KEYED_SCHEMA.fields + [
@@ -47,29 +47,41 @@ HISTORY_BUCKETS_SETTING = "spark.estatekit.historyBuckets"
 HISTORY_BUCKETS = 16
 
 
-def history_table(spark: SparkSession, history_path: str, buckets: int | None = None) -> str:
-    """Register the history at ``history_path`` as a table bucketed by
-    ``unique_id`` (creating it if absent) and return the table's name."""
+def _buckets(spark: SparkSession, history_path: str, wanted: int | None = None) -> int:
+    """The bucket count of a history; the first call sets it."""
     kept = f"{history_path.rstrip('/')}/_buckets"
     stored = read_text(spark, kept)
     if stored is None:
-        stored = str(buckets or spark.conf.get(HISTORY_BUCKETS_SETTING, str(HISTORY_BUCKETS)))
+        stored = str(wanted or spark.conf.get(HISTORY_BUCKETS_SETTING, str(HISTORY_BUCKETS)))
         write_text(spark, kept, stored)
+    return int(stored)
+
+
+def history_table(spark: SparkSession, history_path: str, buckets: int | None = None) -> str:
+    """Register the history at ``history_path`` as a table bucketed by
+    ``unique_id`` (creating it if absent) and return the table's name."""
+    stored = _buckets(spark, history_path, buckets)
     name = "history_" + hashlib.md5(history_path.encode("utf-8")).hexdigest()[:16]
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in HISTORY_SCHEMA.fields)
     location = history_path.replace("'", "\\'")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
-              f"CLUSTERED BY (unique_id) INTO {int(stored)} BUCKETS LOCATION '{location}'")
+              f"CLUSTERED BY (unique_id) INTO {stored} BUCKETS LOCATION '{location}'")
     return name
 
 
-def append_new_rows(spark: SparkSession, history_path: str, rows: DataFrame) -> None:
+def append_new_rows(spark: SparkSession, history_path: str, rows: DataFrame) -> dict[str, int]:
     """Append the rows of ``rows`` (history columns) whose ``unique_id`` the
-    history lacks. History is read in place by bucket; only ``rows`` is
-    shuffled."""
+    history lacks and return how many came from each source.
+
+    History is read in place by bucket; only ``rows`` is shuffled. The new
+    rows are stored bucket by bucket before they are appended, so they are
+    counted without reading history again.
+    """
     name = history_table(spark, history_path)
     fresh = new_rows(rows, spark.table(name)).select(*HISTORY_SCHEMA.fieldNames())
+    fresh = staged(fresh.repartition(_buckets(spark, history_path), "unique_id"))
     fresh.write.insertInto(name)
+    return {r["source"]: int(r["n"]) for r in fresh.groupBy("source").agg(F.count(F.lit(1)).alias("n")).collect()}
 
 
 def new_rows(keyed: DataFrame, history: DataFrame) -> DataFrame:
@@ -81,15 +93,23 @@ def merge_insert_only(spark: SparkSession, history_path: str, keyed: DataFrame,
                       source: str) -> int:
     """Append rows of ``keyed`` with unseen keys to the history table and
     return how many were inserted. Never updates or deletes."""
-    append_new_rows(spark, history_path, keyed.select(*KEYED_COLUMNS).withColumn("source", F.lit(source)))
-    return rows_from_source(spark, history_path, source)
+    rows = keyed.select(*KEYED_COLUMNS).withColumn("source", F.lit(source))
+    inserted = append_new_rows(spark, history_path, rows)
+    return _inserted_by(spark, history_path, [source], inserted)[source]
 
 
-def rows_from_source(spark: SparkSession, history_path: str, source: str) -> int:
-    """History rows inserted by ``source``; correct even after a retried load."""
-    history_table(spark, history_path)
-    return (spark.read.schema(HISTORY_SCHEMA).parquet(history_path)
-            .where(F.col("source") == source).count())
+def _inserted_by(spark: SparkSession, history_path: str, sources: list[str], appended: dict[str, int]) -> dict[str, int]:
+    """Rows that each of ``sources`` has in history, given what was just appended.
+
+    A source that appended nothing either brought nothing new or is loaded
+    again after a stop between its append and its log entry. History knows.
+    """
+    unsure = [s for s in sources if not appended.get(s)]
+    if not unsure:
+        return appended
+    earlier = (spark.read.schema(HISTORY_SCHEMA).parquet(history_path).where(F.col("source").isin(unsure))
+               .groupBy("source").agg(F.count(F.lit(1)).alias("n")).collect())
+    return dict.fromkeys(sources, 0) | appended | {r["source"]: int(r["n"]) for r in earlier}
 
 
 def read_history(spark: SparkSession, history_path: str) -> DataFrame:
@@ -140,6 +160,7 @@ def ingest_files(spark: SparkSession, lines: DataFrame, names: list[str], paths:
     batch = lines.where(F.col("file_name").isin(names))
     landed_rows = {r["file_name"]: int(r["row_count"])
                    for r in landed.land_snapshot_files(batch, paths["landed"]).collect()}
+    inserted = {}
     if landed_rows:
         # Only the folders of this batch are read.
         snapshots = (spark.read.parquet(paths["landed"]).where(F.col("file_name").isin(list(landed_rows)))
@@ -149,10 +170,7 @@ def ingest_files(spark: SparkSession, lines: DataFrame, names: list[str], paths:
         row = F.struct(*KEYED_COLUMNS, F.col("file_name").alias("source"))
         first = (keyed.groupBy("unique_id").agg(F.min_by(row, order).alias("_r"))
                  .select("_r.*"))
-        append_new_rows(spark, paths["history"], first)
-    inserted = {r["source"]: int(r["n"]) for r in
-                spark.read.schema(HISTORY_SCHEMA).parquet(paths["history"])
-                .where(F.col("source").isin(names)).groupBy("source").agg(F.count(F.lit(1)).alias("n")).collect()}
+        inserted = _inserted_by(spark, paths["history"], list(landed_rows), append_new_rows(spark, paths["history"], first))
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     report = [{"source": n, "accepted": n in landed_rows,
                "rows_landed": landed_rows.get(n, 0), "rows_inserted": inserted.get(n, 0),
@@ -162,14 +180,6 @@ def ingest_files(spark: SparkSession, lines: DataFrame, names: list[str], paths:
     return report
 
 
-def ingest_landed_file(spark: SparkSession, lines: DataFrame, file_name: str,
-                       history_path: str, landing_dir: str, log_path: str) -> dict:
-    """Parse, check, land, key and insert one landed file; log the outcome."""
-    paths = {"history": history_path, "landed": landing_dir, "log": log_path}
-    history_table(spark, history_path)
-    return ingest_files(spark, lines, [file_name], paths)[0]
-
-
 def ingest_landed_files(spark: SparkSession, lines: DataFrame, work_dir: str) -> DataFrame:
     """Load every landed file not yet in the load log into the insert-only
     history under ``work_dir`` (``history``, ``landed``, ``load_log``), in

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatekit.operators import load
-from estatekit.operators.keys import key_rows
+from estatekit.operators.keys import key_rows, key_snapshot
 from estatekit.plans import mart
-from estatekit.schemas import RAW_COLUMNS
+from estatekit.schemas import KEYED_COLUMNS
 from estatekit.sources import landed
 from estatekit.sources.seeds import load_storey_seed, load_town_seed
 from estatekit.sources.tables import read_source
@@ -31,10 +31,12 @@ def refresh_mart(spark: SparkSession, namespace: str, town_seed_path: str, store
                  out_dir: str, as_of: str | dt.date | None = None,
                  history_name: str = "history") -> dict[str, DataFrame]:
     """Rebuild the mart from the history table ``history_name`` in
-    ``namespace`` (a catalog database or a folder) and the two seed files."""
+    ``namespace`` (a catalog database or a folder) and the two seed files.
+
+    A table of raw sale rows is keyed on the way, as one snapshot."""
     history = read_source(spark, history_name, namespace)
-    keyed = [c for c in history.columns if c in ("unique_id", "row_md5sum", "row_counter", *RAW_COLUMNS)]
-    return mart.build_mart(spark, history.select(*keyed), load_town_seed(spark, town_seed_path),
+    history = history.select(*KEYED_COLUMNS) if "unique_id" in history.columns else key_snapshot(history)
+    return mart.build_mart(spark, history, load_town_seed(spark, town_seed_path),
                            load_storey_seed(spark, storey_seed_path), out_dir, as_of=as_of)
 
 

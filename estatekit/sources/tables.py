@@ -38,10 +38,10 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a new small text file, whole or not at all (write, then rename).
 
     An existing file is never replaced: another writer was faster, and this
-    one fails.
+    one fails. Until it is whole, the file has a name that Spark's readers skip.
     """
     fs, hpath, jvm = _fs(spark, path)
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
+    tmp = jvm.org.apache.hadoop.fs.Path(hpath.getParent(), f"_{uuid.uuid4().hex}.tmp")
     out = fs.create(tmp, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
@@ -65,6 +65,29 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     return "\n".join(lines)
 
 
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When the file at ``path`` was last written, in milliseconds."""
+    fs, hpath, _ = _fs(spark, path)
+    return int(fs.getFileStatus(hpath).getModificationTime())
+
+
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """The file at ``path``, or the files of the folder there; hidden ones are left out."""
+    fs, hpath, _ = _fs(spark, path)
+    return sorted(f.getPath().toString() for f in fs.listStatus(hpath)
+                  if f.isFile() and not f.getPath().getName().startswith(("_", ".")))
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a text file, empty for an empty file."""
+    fs, hpath, jvm = _fs(spark, path)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(hpath), "UTF-8"))
+    try:
+        return reader.readLine() or ""
+    finally:
+        reader.close()
+
+
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Create an empty Parquet table with ``schema`` at ``path`` if absent."""
     if not has_data(spark, path):
@@ -85,10 +108,15 @@ def replace_table(df: DataFrame, path: str, *, partition_by: list[str] | None =
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
-    write_text(spark, f"{path.rstrip('/')}/{POINTER}{_last_pointer(spark, path) + 1}", version)
+    point_to(spark, path, version)
     return read_table(spark, path)
 
 
+def point_to(spark: SparkSession, path: str, version: str) -> None:
+    """Make ``version`` what :func:`current_version` returns for the table at ``path``."""
+    write_text(spark, f"{path.rstrip('/')}/{POINTER}{_last_pointer(spark, path) + 1}", version)
+
+
 def _last_pointer(spark: SparkSession, path: str) -> int:
     """The highest pointer number of the table at ``path``, 0 without one."""
     fs, hpath, _ = _fs(spark, path)
