@@ -411,6 +411,32 @@ def fact_incremental_refresh_job(spark: SparkSession, data_dir: str) -> DataFram
                                     run_dir(spark, "fact-incremental"), as_of=MART_AS_OF)
 
 
+def report_cells_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sums and counts behind every report, kept current from the rows that each day inserts."""
+    import datetime as dt
+
+    from estatekit.operators.snapshots import replayed_history
+    from estatekit.plans.cells import update_cells
+    from estatekit.session import run_dir
+    regions, storeys = dims(spark, data_dir)
+    inserted = mart.stage_resale(replayed_history(raw_sales(spark, data_dir)), "loaded_on")
+    sales = mart.wide_sales(mart.fact_resale(inserted, regions, storeys, MART_AS_OF, keep=["loaded_on"]),
+                            regions, storeys, "loaded_on")
+    cells = f"{run_dir(spark, 'cells')}/report_cells"
+    # The first load, then what later days inserted.
+    update_cells(sales, cells, dt.date(2025, 1, 2))
+    return update_cells(sales, cells, dt.date(2026, 12, 31))
+
+
+def clustered_fact_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fact for year and flat-type filters; report what each filter has to read."""
+    from estatekit.plans import clustering
+    from estatekit.session import run_dir
+    stored = clustering.store_clustered(fact(spark, data_dir), fact(spark, data_dir, keyed=False),
+                                        f"{run_dir(spark, 'clustered')}/fact_resale")
+    return clustering.rows_to_read(stored)
+
+
 def export_fact_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the fact partitioned by year and month; report each partition."""
     from estatekit.session import run_dir

@@ -10,6 +10,7 @@ dimension is a contiguous day range, so membership in it is a range filter.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +31,10 @@ def _date(value: str | dt.date | None) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
 
 
-def stage_resale(history: DataFrame) -> DataFrame:
-    """Add the parsed sale date, storey bounds and lease parts to history rows."""
+def stage_resale(history: DataFrame, *keep: str) -> DataFrame:
+    """Add the parsed sale date, storey bounds and lease parts to history rows.
+
+    Here and below, ``keep`` names further columns to pass on."""
     return history.select(
         "unique_id", "row_md5sum", "row_counter", "month",
         month_date("month").alias("date"),
@@ -41,8 +44,8 @@ def stage_resale(history: DataFrame) -> DataFrame:
         "floor_area_sqm", "flat_model", "lease_commence_date", "remaining_lease",
         remaining_lease_years().alias("remaining_lease_years"),
         remaining_lease_months().alias("remaining_lease_months"),
-        "resale_price",
-    ).select(*STAGING_COLUMNS)
+        "resale_price", *keep,
+    ).select(*STAGING_COLUMNS, *keep)
 
 
 def dim_date(spark: SparkSession, as_of: str | dt.date | None = None,
@@ -82,7 +85,7 @@ def in_calendar(staging: DataFrame, as_of: str | dt.date | None = None,
 
 def fact_resale(staging: DataFrame, regions: DataFrame, storeys: DataFrame,
                 as_of: str | dt.date | None = None,
-                start: str | dt.date = CALENDAR_START) -> DataFrame:
+                start: str | dt.date = CALENDAR_START, keep: Sequence[str] = ()) -> DataFrame:
     """The sales fact: in-calendar rows with town and storey keys and bands.
 
     Lookups join on the exact town text and on the lower storey alone; a
@@ -103,13 +106,13 @@ def fact_resale(staging: DataFrame, regions: DataFrame, storeys: DataFrame,
             lease_band(lease).alias("lease_value_category"),
             "resale_price",
             price_per_sqm().alias("price_per_sqm"),
-            price_tier().alias("price_tier"),
+            price_tier().alias("price_tier"), *keep,
         )
-        .select(*FACT_COLUMNS)
+        .select(*FACT_COLUMNS, *keep)
     )
 
 
-def wide_sales(fact: DataFrame, regions: DataFrame, storeys: DataFrame) -> DataFrame:
+def wide_sales(fact: DataFrame, regions: DataFrame, storeys: DataFrame, *keep: str) -> DataFrame:
     """The fact with year, town, region, mature-estate flag and storey category."""
     towns = regions.select("town_id", "town", "region", "is_mature_estate")
     cats = storeys.select("storey_id", "storey_category")
@@ -117,7 +120,7 @@ def wide_sales(fact: DataFrame, regions: DataFrame, storeys: DataFrame) -> DataF
         fact.join(towns, "town_id", "left")
         .join(cats, "storey_id", "left")
         .withColumn("year", F.year("date"))
-        .select(*WIDE_COLUMNS)
+        .select(*WIDE_COLUMNS, *keep)
     )
 
 

@@ -78,6 +78,25 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
                   if f.isFile() and not f.getPath().getName().startswith(("_", ".")))
 
 
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders in ``path``, none if it does not exist."""
+    fs, hpath, _ = _fs(spark, path)
+    return [f.getPath().getName() for f in fs.listStatus(hpath) if f.isDirectory()] if fs.exists(hpath) else []
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, hpath, _ = _fs(spark, path)
+    fs.mkdirs(hpath)
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder to a new place whose parent is made if need be; fails if something is there."""
+    fs, hpath, jvm = _fs(spark, target)
+    fs.mkdirs(hpath.getParent())
+    if fs.exists(hpath) or not fs.rename(jvm.org.apache.hadoop.fs.Path(source), hpath):
+        raise FileExistsError(target)
+
+
 def first_line(spark: SparkSession, path: str) -> str:
     """The first line of a text file, empty for an empty file."""
     fs, hpath, jvm = _fs(spark, path)
