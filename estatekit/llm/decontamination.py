@@ -186,6 +186,8 @@ def _scan(docs: DataFrame, text: str, items: ItemSuffixes, keep_text: bool) -> D
             pairs = np.unique(np.stack([doc[at], item]), axis=1)
             for d, i in pairs.T:
                 names[d].append(items.ids[i])
+            # Several rows of the benchmark may share an id.
+            names = [list(dict.fromkeys(of_doc)) for of_doc in names]
         longest = np.zeros(n, np.int64)
         np.maximum.at(longest, matched, length)
         return [np.diff(first), runs, names, longest]
@@ -219,7 +221,8 @@ def item_matches(docs: DataFrame, benchmark: DataFrame, *, text: str = "text", i
     as text), ``longest_match`` (words of the longest verbatim match found)
     and ``contaminated``. Words are lower-cased runs of digits, ASCII letters
     and non-ASCII characters. A null or empty text has no words and no hits,
-    null items match nothing, repeated rows are each marked, and an input
+    null items match nothing, item rows with the same id count as one item,
+    repeated documents are each marked, and an input
     column with the name of an added one is replaced.
     """
     blocks = list(item_blocks(benchmark, item_id, "text", window))

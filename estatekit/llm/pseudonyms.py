@@ -5,26 +5,34 @@ numbers, network addresses, e-mail names and real calendar dates are each
 permuted within their own format by a keyed Feistel network: half of the
 value is shifted by a keyed hash of the other half, in turn. The permutation
 depends on the key and the value alone, so equal values stay linked across
-documents and different ones stay apart. All of it is DataFrame code.
+documents and different ones stay apart. Cards and telephone numbers are
+permuted by their digits, which makes every notation of a number read as the
+same new one. All of it is DataFrame code.
 """
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 4
+# The last digits of a telephone number, which are permuted. Country and area code stay, as not every notation has them.
+SUBSCRIBER = 7
 
 # Digits that stand alone, neither part of a longer number nor of a word.
 _ALONE, _END = r"(?<![\w.+-])", r"(?![\w])"
 # One more digit of an international number, which may follow a separator or stand in brackets.
 _NEXT = r"(?:[ .-]?\(?\d\)?)"
+# A telephone number is not the start of a longer number written with dashes, such as a card's.
+_HUNG_UP = r"(?!\w|-\d)"
 # Numbers with an area code set off, then international ones of 7 to 15 digits (11 after +1), then national ones in
 # groups set off by spaces: 10 digits, or 9 to 11 that start with 0.
-_PHONES = (r"(?:\+?\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[.-])\d{3,4}[ .-]?\d{4}" + _END,
-           r"\+(?:1" + _NEXT + r"{10}|[2-9]" + _NEXT + r"{6,14})" + _END,
-           r"(?:1 )?\d{3} \d{3} \d{4}" + _END,
-           r"(?=\d{2,5} \d{2})0\d(?: ?\d){7,9}" + _END)
+_PHONES = (r"(?:\+?\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[.-])\d{3,4}[ .-]?\d{4}" + _HUNG_UP,
+           r"\+(?:1" + _NEXT + r"{10}|[2-9]" + _NEXT + r"{6,14})" + _HUNG_UP,
+           r"(?:1 )?\d{3} \d{3} \d{4}" + _HUNG_UP,
+           r"(?=\d{2,5} \d{2})0\d(?: ?\d){7,9}" + _HUNG_UP)
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     "date": _ALONE + r"(?:\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})" + _END,
@@ -89,6 +97,17 @@ def _digits(text: F.Column) -> F.Column:
     return F.regexp_replace(text, "[^0-9]", "")
 
 
+def _written(form: F.Column, digits: F.Column) -> F.Column:
+    """``form`` with its digits replaced, in order, by those of ``digits``."""
+
+    def add(done, c):
+        is_digit = c.between("0", "9")
+        return F.struct(F.concat(done["text"], F.when(is_digit, F.substring(digits, done["next"], F.lit(1))).otherwise(c)).alias("text"),
+                        (done["next"] + is_digit.cast("int")).alias("next"))
+
+    return F.aggregate(F.split(form, ""), F.struct(F.lit("").alias("text"), F.lit(1).alias("next")), add, lambda done: done["text"])
+
+
 def _date(text: F.Column, form: F.Column, key: str) -> F.Column:
     first = F.lit(_FIRST_DAY).cast("date")
     day = F.datediff(F.try_to_timestamp(text, form).cast("date"), first)
@@ -130,24 +149,32 @@ def pseudonym(found: F.Column, key: str) -> F.Column:
     for name in ("address", "social", "phone"):
         kind = kind.when(found.rlike(f"^(?:{PATTERNS[name]})$"), name)
     # E-mails keep their domain, and a card's last digit follows from the others.
-    kept = F.when(at > 0, size - at + 1).when(kind.isNull(), 1).otherwise(0)
+    digits = _digits(found)
+    area = F.length(digits) - SUBSCRIBER
+    value = (F.when(at > 0, F.substring(found, F.lit(1), at - 1)).when(kind.isNull(), F.substring(digits, F.lit(1), F.length(digits) - 1))
+             .when(kind == "phone", F.substring(digits, area + 1, F.lit(SUBSCRIBER))).otherwise(found))
 
     def changed(v):
-        check = (10 - check_sum(F.concat(_digits(v["text"]), F.lit("0")))) % 10
+        check = (10 - check_sum(F.concat(v["text"], F.lit("0")))) % 10
         return (F.when(v["kind"] == "email", F.concat(v["text"], F.substring(found, at, size)))
                 .when(v["kind"] == "date", _date(found, date_form, key))
                 .when(v["kind"] == "address", F.when(F.forall(F.split(found, r"\."), lambda p: p.cast("int") <= 255), _address(found, key)))
-                .when(v["kind"] == "card", F.when(check_sum(_digits(found)) == 0, F.concat(v["text"], check.cast("string"))))
+                .when(v["kind"] == "card", F.when(check_sum(digits) == 0, _written(found, F.concat(v["text"], check.cast("string")))))
+                .when(v["kind"] == "phone", _written(found, F.concat(F.substring(digits, F.lit(1), area), v["text"])))
                 .otherwise(v["text"]))
 
     start = F.struct(F.coalesce(kind, F.lit("card")).alias("kind"),
-                     permuted(F.substring(found, F.lit(1), size - kept), key).alias("text"))
+                     permuted(value, key).alias("text"))
     return F.element_at(F.transform(F.array(start), lambda v: F.struct(v["kind"].alias("kind"), changed(v).alias("text"))), 1)
 
 
-def pseudonymise(docs: DataFrame, key: str, *, text: str = "text", kinds: str | None = None) -> DataFrame:
+def pseudonymise(docs: DataFrame, key: str | None = None, *, text: str = "text", kinds: str | None = None) -> DataFrame:
     """Replace personal data in ``text`` and leave everything else as it is.
 
+    Whoever has the ``key`` can undo the pseudonyms, so there is no standard
+    one: without a key a random one is made and forgotten. Values are then
+    linked within this result, but not with those of another call.
+
     Values that only look like personal data stay: card numbers with a wrong
     check digit, days that no calendar has or that lie outside 1900 to 2099,
     addresses with a number over 255. Slashed dates are read day-first, and
@@ -155,6 +182,7 @@ def pseudonymise(docs: DataFrame, key: str, *, text: str = "text", kinds: str |
     empty. ``kinds`` names a column to add (or replace) with the kind of every
     replaced value in text order. Rows never leave their partition.
     """
+    key = key or secrets.token_hex(32)
     whole = F.col(f"`{text}`")
     row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), whole.alias("body"))
     row = row.withColumn("found", F.regexp_extract_all("body", F.lit(ANY), F.lit(0)))
@@ -170,7 +198,7 @@ def pseudonymise(docs: DataFrame, key: str, *, text: str = "text", kinds: str |
     return row.select(*out)
 
 
-def pseudonymised_documents(spark, data_dir: str, key: str = "change-me") -> DataFrame:
+def pseudonymised_documents(spark, data_dir: str, key: str | None = None) -> DataFrame:
     """Every document with its personal data replaced, and how many values of each kind that were."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     done = pseudonymise(docs, key, kinds="kinds")

@@ -80,8 +80,7 @@ def scan_new_blobs(versions: DataFrame, ledger: str, *, path: str = "path", text
                    rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Scan what the ledger lacks, append it, and return (path, blob) of every version.
 
-    ``path`` must tell versions apart; of rows that repeat both path and text
-    one is scanned.
+    ``path`` must tell versions apart; rows without one are scanned as well.
     """
     spark = versions.sparkSession
     body = F.coalesce(F.col(text), F.lit(""))
@@ -93,8 +92,8 @@ def scan_new_blobs(versions: DataFrame, ledger: str, *, path: str = "path", text
     due = (blobs.groupBy("blob").agg(F.min("path").alias("path")).join(seen, "blob", "left")
            .withColumn("due", F.array_except(every, F.coalesce("seen", F.array().cast("array<string>"))))
            .where(F.size("due") > 0).select("path", "blob", "due"))
-    texts = versions.select(F.col(path).alias("path"), body.alias("body")).join(due, "path")
-    found = texts.where(F.unhex(F.sha2("body", 256)) == F.col("blob")).select(
+    texts = versions.select(F.col(path).alias("at"), body.alias("body"), F.unhex(F.sha2(body, 256)).alias("content"))
+    found = texts.join(due, F.col("at").eqNullSafe(F.col("path")) & (F.col("content") == F.col("blob"))).select(
         "blob", F.array(*[F.when(F.array_contains("due", n), F.struct(
             F.lit(r.name).alias("rule"), F.lit(r.version).alias("version"), find_spans(F.col("body"), r).alias("spans")))
             for n, r in names.items()]).alias("scans"))

@@ -145,6 +145,37 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(digits)) % 10 == 0
 
 
+def test_every_notation_of_a_number_has_one_pseudonym(spark):
+    # All personal data is made up for the test.
+    same = [["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111"],
+            ["+1 (415) 555-1234", "+14155551234", "415-555-1234", "415 555 1234", "(415) 555-1234", "1 415 555 1234"],
+            ["+44 20 7946 0958", "+44 (0)20 7946 0958", "020 7946 0958"], ["+1 (415) 555-1235"], ["5500 0000 0000 0004"]]
+    rows = [(i, f"on {number} x") for i, numbers in enumerate(same) for number in numbers]
+    docs = spark.createDataFrame(rows, "id long, text string")
+    bare = lambda text: re.sub("[^0-9]", "", text)
+    for key in ("key", None):
+        new = {}
+        for (i, old), r in zip(rows, pseudonyms.pseudonymise(docs, key).collect()):
+            assert re.sub("[0-9]", "9", r.text) == re.sub("[0-9]", "9", old) and r.text != old
+            new.setdefault(i, set()).add(bare(r.text)[-9:])
+            assert i in (0, 4) or bare(r.text)[:-7] == bare(old)[:-7]
+        assert all(len(found) == 1 for found in new.values()) and len(set.union(*new.values())) == len(same)
+
+
+def test_items_that_share_an_id_count_once(spark):
+    words = " ".join(WORDS[:12])
+    docs = spark.createDataFrame([(1, words)], "doc_id long, text string")
+    items = spark.createDataFrame([("a", words), ("a", words), ("b", " ".join(WORDS[:11])), (None, None)], "item_id string, text string")
+    assert decontamination.item_matches(docs, items).first().item_ids == ["a", "b"]
+
+
+def test_texts_without_a_path_are_scanned(spark, workdir):
+    # The credentials are made up for the test.
+    rows = [(None, "token = abcdefghijkl1"), (None, "password: mnopqrstuvwx2"), (None, "plain"), (1, "plain")]
+    found = secrets.secret_findings(spark.createDataFrame(rows, "path long, text string"), f"{workdir}/ledger")
+    assert sorted(len(r.findings) > 0 for r in found.collect()) == [False, False, True, True]
+
+
 def test_pseudonyms_of_phone_forms_and_month_first_dates(spark):
     # All personal data is made up for the test.
     phones = ["555 123 4567", "+14155551234", "+44 20 7946 0958", "+33 1 23 45 67 89", "+44 (0)20 7946 0958", "020 7946 0958", "+1 415 555 1234"]
