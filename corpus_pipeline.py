@@ -30,9 +30,8 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def pseudonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by pseudonyms of the same format."""
-    key = spark.conf.get("spark.estatekit.pseudonymKey", "change-me")
-    return pseudonyms.pseudonymise(docs, key)
+    """Replace personal data by pseudonyms of the same format, under the session's key or a random one."""
+    return pseudonyms.pseudonymise(docs, spark.conf.get("spark.estatekit.pseudonymKey", None))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
