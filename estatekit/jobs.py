@@ -374,6 +374,12 @@ def monthly_price_revisions_job(spark: SparkSession, data_dir: str) -> DataFrame
     return monthly_price_revisions(raw_sales(spark, data_dir))
 
 
+def history_by_value_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many sales there were by value, beside the rows that history keeps for them."""
+    from estatekit.operators.values import history_by_value
+    return history_by_value(raw_sales(spark, data_dir))
+
+
 def sale_corrections_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Withdrawn sales beside the rows that replaced them the same day."""
     from estatekit.operators.revisions import sale_corrections

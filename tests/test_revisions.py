@@ -6,7 +6,7 @@ import pytest
 from compare import diff, duck, rows_of_duck, rows_of_spark
 from estatekit import jobs
 from estatekit.functions.columns import month_date
-from estatekit.operators import revisions
+from estatekit.operators import revisions, values
 from estatekit.operators.snapshots import snapshot_as_of
 from estatekit.oracles.sql import STAGING
 from estatekit.plans import valuation
@@ -16,6 +16,7 @@ from test_columns import BASE
 STATEMENTS = {
     jobs.monthly_price_revisions_job: revisions.MONTHLY_PRICE_REVISIONS_SQL,
     jobs.sale_corrections_job: revisions.SALE_CORRECTIONS_SQL,
+    jobs.history_by_value_job: values.HISTORY_BY_VALUE_SQL,
     jobs.comparable_sales_job: valuation.COMPARABLE_SALES_SQL,
 }
 
@@ -48,6 +49,16 @@ def test_corrections_match_nulls_and_count_repeats(spark):
     assert (row.flat_model, row.old_rows, row.new_rows, row.old_price, row.price_ratio) == (None, 2, 1, 200.0, 2.0)
 
 
+def test_reformatted_sales_count_once(spark):
+    raw = _dated(spark, [
+        ({"floor_area_sqm": "90", "town": "BEDOK"}, "2025-01-02", "2025-02-01"),
+        ({"floor_area_sqm": "90", "town": "BEDOK"}, "2025-01-02", "2025-02-01"),
+        ({"floor_area_sqm": "90.0", "town": " Bedok"}, "2025-02-01", None),
+        ({"floor_area_sqm": "90.0", "town": " Bedok"}, "2025-02-01", None)])
+    (row,) = values.history_by_value(raw).collect()
+    assert (row.town, row.floor_area_sqm, row.sales, row.history_rows) == ("BEDOK", 90.0, 2, 4)
+
+
 def test_revisions_equal_the_snapshot_of_each_month_end(spark, data_root):
     raw = jobs.raw_sales(spark, f"{data_root}/sf0.001")
     for day in ("2025-06-30", "2026-02-28"):
