@@ -10,11 +10,13 @@ write them under a fresh run folder inside the session's shared folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatekit.operators.keys import key_snapshot, unkeyed_snapshot
-from estatekit.plans import analytics, mart, reports
+from estatekit.plans import analytics, mart, reports, turning_points
 from estatekit.sources.seeds import load_storey_seed, load_town_seed
 
 # Reporting date the mart is built for over the bundled history.
@@ -206,6 +208,7 @@ price_histogram_job = _wide_job(analytics.price_histogram)
 regional_price_spread_job = _wide_job(analytics.regional_price_spread)
 area_band_price_job = _wide_job(analytics.area_band_price)
 price_outliers_job = _wide_job(analytics.price_outliers, keyed=True)
+price_turning_points_job = _wide_job(turning_points.price_turning_points)
 approx_price_quantiles_job = _wide_job(analytics.approx_price_quantiles)
 
 
@@ -510,6 +513,20 @@ def ingest_landed_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.ingest_landed_files(spark, lines(spark, data_dir), run_dir(spark, "ingest"))
 
 
+# Landing dates of the bundled files that are taken back.
+UNDONE_DATES = (dt.date(2026, 11, 16), dt.date(2026, 12, 21))
+
+
+def undo_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every landed file, undo those of two dates and return the history that is left."""
+    from estatekit.operators import load, undo
+    from estatekit.session import run_dir
+    work = run_dir(spark, "undo")
+    load.ingest_landed_files(spark, lines(spark, data_dir), work)
+    undo.undo_load(spark, work, UNDONE_DATES)
+    return load.read_history(spark, load.load_paths(work)["history"])
+
+
 def mirror_latest_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table equal to each feed's latest snapshot; return it."""
     from estatekit.operators import load

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from estatekit.operators.keys import key_rows
 from estatekit.schemas import KEYED_COLUMNS, KEYED_SCHEMA, RAW_COLUMNS
 from estatekit.sources import landed
 from estatekit.sources.tables import (
-    ensure_table, has_data, read_table, read_text, replace_table, staged, write_text,
+    current_version, ensure_table, has_data, read_table, read_text, replace_table, staged, write_text,
 )
 
 HISTORY_SCHEMA = T.StructType(KEYED_SCHEMA.fields + [
@@ -78,7 +79,11 @@ def append_new_rows(spark: SparkSession, history_path: str, rows: DataFrame) ->
     counted without reading history again.
     """
     name = history_table(spark, history_path)
-    fresh = new_rows(rows, spark.table(name)).select(*HISTORY_SCHEMA.fieldNames())
+    undone = undone_loads(spark, history_path)
+    fresh = _standing(rows, undone)
+    for part in _history_parts(spark, undone, spark.table(name)):
+        fresh = new_rows(fresh, part)
+    fresh = fresh.select(*HISTORY_SCHEMA.fieldNames())
     fresh = staged(fresh.repartition(_buckets(spark, history_path), "unique_id"))
     fresh.write.insertInto(name)
     return {r["source"]: int(r["n"]) for r in fresh.groupBy("source").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -107,14 +112,46 @@ def _inserted_by(spark: SparkSession, history_path: str, sources: list[str], app
     unsure = [s for s in sources if not appended.get(s)]
     if not unsure:
         return appended
-    earlier = (spark.read.schema(HISTORY_SCHEMA).parquet(history_path).where(F.col("source").isin(unsure))
+    earlier = (stored_history(spark, history_path).where(F.col("source").isin(unsure))
                .groupBy("source").agg(F.count(F.lit(1)).alias("n")).collect())
     return dict.fromkeys(sources, 0) | appended | {r["source"]: int(r["n"]) for r in earlier}
 
 
 def read_history(spark: SparkSession, history_path: str) -> DataFrame:
     history_table(spark, history_path)
-    return spark.read.schema(HISTORY_SCHEMA).parquet(history_path).select(*KEYED_COLUMNS)
+    return stored_history(spark, history_path).select(*KEYED_COLUMNS)
+
+
+def undo_folder(history_path: str) -> str:
+    """Where a history keeps note of the loads that were undone."""
+    return f"{history_path.rstrip('/')}-undone"
+
+
+def undone_loads(spark: SparkSession, history_path: str) -> dict:
+    """What was undone: ``files`` maps each source to the rows it lost; ``kept``
+    names the folders with rows that other files still held."""
+    text = current_version(spark, undo_folder(history_path))
+    return json.loads(text) if text else {"files": {}, "kept": []}
+
+
+def stored_history(spark: SparkSession, history_path: str) -> DataFrame:
+    """The rows of history with their source, without those of undone loads."""
+    first, *others = _history_parts(spark, undone_loads(spark, history_path),
+                                    spark.read.schema(HISTORY_SCHEMA).parquet(history_path))
+    for part in others:
+        first = first.unionByName(part)
+    return first
+
+
+def _history_parts(spark: SparkSession, undone: dict, appended: DataFrame) -> list[DataFrame]:
+    """The appended rows and, after an undo, those that it kept for other files."""
+    kept = [spark.read.schema(HISTORY_SCHEMA).parquet(*undone["kept"])] if undone["kept"] else []
+    return [_standing(rows, undone) for rows in [appended, *kept]]
+
+
+def _standing(rows: DataFrame, undone: dict) -> DataFrame:
+    """Rows whose source was not undone."""
+    return rows.where(~F.col("source").isin(list(undone["files"]))) if undone["files"] else rows
 
 
 def _log(spark: SparkSession, log_path: str) -> DataFrame:
