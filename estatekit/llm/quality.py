@@ -4,28 +4,26 @@ A document is cut into overlapping chunks of CHUNK bytes that start every
 HALF bytes and cover all of it. Learned filters slide over the bytes, each
 chunk keeps every filter's largest response, a hidden layer reads those, and
 the largest hidden values over all chunks give one probability. The network
-is plain numpy and learns from a bounded sample of labelled documents; it
-scores every document where it is read, without a shuffle.
+is plain numpy and learns from the whole texts of a bounded sample of
+labelled documents; it scores every document where it is read, without a
+shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from estatekit.llm.labelled import fold, labelled_sample
-from estatekit.llm.textbytes import slices, utf8, with_columns
+from estatekit.llm.textbytes import with_columns
 
 HALF, CHUNK = 256, 512
 WIDTH, DEPTH, FILTERS, HIDDEN = 5, 8, 24, 16
 
-# Most labelled documents, and most chunks of each, that the network learns from, and its training steps.
-SAMPLE_ROWS, SAMPLE_CHUNKS, STEPS = 4000, 4, 750
+# Most labelled documents that the network learns from, and its training steps.
+SAMPLE_ROWS, STEPS = 4000, 500
 
 SCORE = T.StructType([T.StructField("score", T.DoubleType())])
 
@@ -80,8 +78,8 @@ class ByteNetwork:
         seen = np.where(np.isfinite(best), np.tanh(best + self.weights["filter_bias"]), 0)
         return np.concatenate([seen, (size / whole)[:, None]], axis=1).astype(np.float32)
 
-    def score(self, text: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The probability that each text is of good quality."""
+    def chunks(self, text: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The hidden values of every chunk of every text, the byte it starts at, and each text's first chunk."""
         piece, size, first = halves(text, offsets)
         best = np.concatenate([self.responses(piece[i:i + 64], size[i:i + 64]).max(axis=1)
                                for i in range(0, len(piece), 64)]) if len(piece) else np.zeros((0, FILTERS))
@@ -95,8 +93,14 @@ class ByteNetwork:
         after = np.where(paired[at], at + 1, at)
         chunk = self.pooled(np.maximum(best[at], best[after]), size[at] + np.where(paired[at], size[after], 0), CHUNK)
         hidden = np.maximum(chunk @ self.weights["hidden"] + self.weights["hidden_bias"], 0)
-        starts = np.searchsorted(at, first[:-1])
-        top = np.maximum.reduceat(hidden, starts, axis=0) if len(starts) else np.zeros((0, HIDDEN))
+        starts = np.searchsorted(at, first)
+        nth = at - np.repeat(first[:-1], np.diff(starts))
+        return hidden, np.repeat(offsets[:-1], np.diff(starts)) + nth * HALF, starts
+
+    def score(self, text: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The probability that each text is of good quality."""
+        hidden, _, first = self.chunks(text, offsets)
+        top = np.maximum.reduceat(hidden, first[:-1], axis=0) if len(first) > 1 else np.zeros((0, HIDDEN))
         return 1 / (1 + np.exp(-np.clip(top @ self.weights["out"] + self.weights["out_bias"][0], -30, 30).astype(float)))
 
     def gradients(self, piece: np.ndarray, size: np.ndarray, doc: np.ndarray, label: np.ndarray) -> dict:
@@ -125,55 +129,53 @@ class ByteNetwork:
                 "hidden": chunk.T @ d_raw, "hidden_bias": d_raw.sum(0), "out": top.T @ error,
                 "out_bias": error.sum(keepdims=True)}
 
-    def learn(self, chunks: list[tuple[int, list[bytes]]], steps: int = STEPS, batch: int = 32, rate: float = 4e-3) -> None:
-        """Fit the weights to (label, chunks) of each document with Adam, in a fixed random order."""
+    def telling(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The chunks that decide each text's score: their bytes, sizes and texts.
+
+        Only these pass a gradient on, so learning from them is learning from the whole texts.
+        """
+        offsets = np.cumsum([0, *map(len, texts)])
+        text = np.frombuffer(b"".join(texts), np.uint8)
+        hidden, begin, first = self.chunks(text, offsets)
+        best = [np.unique(hidden[a:b].argmax(axis=0)) + a for a, b in zip(first[:-1], first[1:])]
+        doc = np.repeat(np.arange(len(texts)), [len(own) for own in best])
+        begin = begin[np.concatenate(best)]
+        left = offsets[doc + 1] - begin
+        spread = np.arange(CHUNK + WIDTH - 1)
+        piece = np.append(text, np.uint8(0))[np.minimum(begin[:, None] + spread, len(text))]
+        piece[spread >= left[:, None]] = 0
+        return piece, np.minimum(left, CHUNK), doc
+
+    def learn(self, texts: list[tuple[int, bytes]], steps: int = STEPS, batch: int = 32, rate: float = 4e-3) -> None:
+        """Fit the weights to (label, text) of each document with Adam, in a fixed random order."""
         rng = np.random.default_rng(3)
         first = {k: np.zeros_like(v) for k, v in self.weights.items()}
         second = {k: np.zeros_like(v) for k, v in self.weights.items()}
         step = 0
-        while chunks and step < steps:
-            order = rng.permutation(len(chunks))
+        while texts and step < steps:
+            order = rng.permutation(len(texts))
             for i in range(0, len(order), batch):
-                docs = [chunks[j] for j in order[i:i + batch]]
-                doc = np.repeat(np.arange(len(docs)), [len(c) for _, c in docs])
-                raw = [c for _, own in docs for c in own]
-                piece = np.zeros((len(raw), CHUNK + WIDTH - 1), np.uint8)
-                for row, c in zip(piece, raw):
-                    row[:len(c)] = np.frombuffer(c, np.uint8)
-                size = np.array([min(len(c), CHUNK) for c in raw])
+                docs = [texts[j] for j in order[i:i + batch]]
                 step += 1
                 pace = rate * min(1.0, 2 * (1 - step / (steps + 1)))
-                for k, g in self.gradients(piece, size, doc, np.array([y for y, _ in docs], np.float32)).items():
+                grown = self.gradients(*self.telling([t for _, t in docs]), np.array([y for y, _ in docs], np.float32))
+                for k, g in grown.items():
                     first[k] += 0.1 * (g - first[k])
                     second[k] += 0.001 * (g * g - second[k])
                     self.weights[k] -= (pace * (first[k] / (1 - 0.9 ** step))
                                         / (np.sqrt(second[k] / (1 - 0.999 ** step)) + 1e-8)).astype(np.float32)
-
-
-def _sample_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Evenly spaced chunks of each labelled text."""
-    for whole in batches:
-        for part in slices(whole, "text"):
-            text, offsets = utf8(part.column("text"))
-            rows = []
-            for start, stop in zip(offsets[:-1], offsets[1:]):
-                last = max(-(-(stop - start) // HALF) - 2, 0)
-                picks = np.unique(np.linspace(0, last, SAMPLE_CHUNKS).astype(int))
-                rows.append([text[start + p * HALF:min(start + p * HALF + CHUNK + WIDTH - 1, stop)].tobytes() for p in picks])
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id").cast(pa.int64()), part.column("label"), pa.array(rows, pa.list_(pa.binary()))],
-                names=["doc_id", "label", "chunks"])
+                if step == steps:
+                    break
 
 
 def train(docs: DataFrame, labels: DataFrame, label: str = "quality", rows: int = SAMPLE_ROWS) -> ByteNetwork:
-    """Learn from at most ``rows`` labelled documents (label 1: good, 0: bad).
+    """Learn from the whole texts of at most ``rows`` labelled documents (label 1: good, 0: bad).
 
     Without any labelled document the network keeps its initial weights.
     """
-    sample = labelled_sample(docs, labels, label, rows)
-    found = sample.mapInArrow(_sample_chunks, "doc_id long, label int, chunks array<binary>").collect()
+    found = labelled_sample(docs, labels, label, rows).collect()
     network = ByteNetwork()
-    network.learn([(r.label, [bytes(c) for c in r.chunks]) for r in sorted(found, key=lambda r: (r.doc_id, r.label))])
+    network.learn([(r.label, (r.text or "").encode()) for r in sorted(found, key=lambda r: (r.doc_id, r.label))])
     return network
 
 

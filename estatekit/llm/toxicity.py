@@ -194,7 +194,7 @@ def log_odds(counts: DataFrame) -> DataFrame:
 
 def _fit_law(model: ToxicityModel, best: np.ndarray, n_words: np.ndarray) -> ToxicityModel:
     """Fit the extreme-value law to the best segments of clean documents."""
-    if len(best) < 30 or best.max() <= 0:
+    if len(best) < 30:
         return model
     # Gumbel by moments; the mean grows with the log of the number of words.
     rate = np.pi / (max(best.std(), 0.25) * np.sqrt(6))
