@@ -59,6 +59,12 @@ def test_near_duplicate_groups_equal_all_pairs(docs, texts, length, percent):
     assert got == {i: (len(s), want[i]) for i, s in sets.items()}
 
 
+def test_word_order_tells_ngrams_apart(spark):
+    docs = spark.createDataFrame([(1, "a b b a"), (2, "b a a b"), (3, "a b b a b a a b"), (4, "B a a b")], "id long, text string")
+    got = {r.id: (r.size, r.component) for r in ngram_join.near_duplicate_groups(docs, length=4, percent=85).collect()}
+    assert got == {1: (1, 1), 2: (1, 2), 3: (5, 3), 4: (1, 2)}
+
+
 @pytest.mark.parametrize("common", [substring_dedup.COMMON, 3])
 def test_repeated_passages_equal_all_windows(docs, texts, common, monkeypatch):
     monkeypatch.setattr(substring_dedup, "COMMON", common)
