@@ -43,6 +43,22 @@ def test_copies_and_variants_share_one_sequence(spark, monkeypatch):
     assert {r.row_counter for r in keyed if r.flat_model is None} == set(range(1, 21))
 
 
+def test_rows_move_once_to_be_numbered(spark):
+    rows = [tuple({**BASE, "block": str(i % 40)}[c] for c in RAW_COLUMNS) for i in range(60)]
+    keyed = key_snapshot(spark.createDataFrame(rows, RAW_SCHEMA))
+    assert keyed._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert keyed.select("unique_id").distinct().count() == 60
+
+
+def test_odd_texts_survive_keying(spark):
+    # Made-up texts with separators, control characters, NULLs and empty texts.
+    odd = ["a|b", "|", "", None, "\x01", "\x01n", "\x01b|", "é\n|\x01a"]
+    rows = [tuple({**BASE, "town": a, "street_name": b}[c] for c in RAW_COLUMNS) for a in odd for b in odd]
+    raw = spark.createDataFrame(rows, RAW_SCHEMA)
+    keyed = key_snapshot(raw).select("town", "street_name").collect()
+    assert sorted(map(repr, keyed)) == sorted(map(repr, raw.select("town", "street_name").collect()))
+
+
 def test_per_file_keying(spark):
     rows = [("a",) + tuple(BASE[c] for c in RAW_COLUMNS)] * 2 + [("b",) + tuple(BASE[c] for c in RAW_COLUMNS)]
     df = spark.createDataFrame(rows, "file_name string, " + ", ".join(f"{c} string" for c in RAW_COLUMNS))
