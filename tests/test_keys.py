@@ -80,3 +80,8 @@ def test_reports_need_no_shuffle_for_keys(spark, data_root):
     texts = [c for c in keyed.columns if c in RAW_COLUMNS]
     assert keyless.select(texts).exceptAll(keyed.select(texts)).isEmpty() and keyless.count() == keyed.count()
     assert "Exchange" not in keyless._jdf.queryExecution().executedPlan().toString()
+
+
+def test_keys_are_never_broadcast(spark, data_root):
+    plan = jobs.withdrawn_sales_job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
