@@ -256,36 +256,28 @@ def approx_distinct_addresses(staging: DataFrame, rsd: float = 0.01) -> DataFram
 
 def stratified_sample(fact: DataFrame, fraction: float = 0.01, seed: int = 42,
                       stratum: str = "town_id", key: str = "transaction_id",
-                      buckets: int = 1024) -> DataFrame:
+                      buckets: int = 1024, unkeyed: DataFrame | None = None) -> DataFrame:
     """A repeatable sample of ``fraction`` of each stratum.
 
     Every row gets a uniform pseudo-random draw from a hash of the seed and its
     key, and each stratum keeps its fraction * n smallest draws. That number is
     rounded up or down by a hash of seed and stratum, so that a row's chance
     is ``fraction`` in small strata too. The cut is found without ranking a
-    whole stratum: draws are counted in ``buckets`` equal slices; slices wholly
-    below the cut are kept and only the one slice the cut falls in is ranked.
+    whole stratum: draws are counted in ``buckets`` equal slices, and only the
+    slices up to the one that the cut falls in are ranked, each on its own.
+    The strata are counted in ``unkeyed`` if given.
     """
     u = (F.abs(F.xxhash64(F.lit(seed), F.col(key))) % F.lit(1 << 40)) / F.lit(float(1 << 40))
     skey = F.concat(F.col(stratum).isNull().cast("string"),
                     F.coalesce(F.col(stratum).cast("string"), F.lit("")))
-    drawn = fact.withColumn("_u", u).withColumn("_s", skey)
-    sizes = (drawn.groupBy("_s").agg(F.count(F.lit(1)).alias("_n"))
+    drawn = fact.withColumn("_u", u).withColumn("_s", skey).withColumn("_b", F.floor(F.col("_u") * buckets).cast("int"))
+    sizes = ((fact if unkeyed is None else unkeyed).groupBy(skey.alias("_s")).agg(F.count(F.lit(1)).alias("_n"))
              .withColumn("_k", F.floor(F.col("_n") * fraction + F.pmod(
                  F.xxhash64(F.lit(seed), F.lit("quota"), "_s"), F.lit(1 << 30)) / F.lit(float(1 << 30)))))
-    sizes = staged(sizes)
-    cand = (drawn.join(sizes, "_s")
-            .withColumn("_b", F.floor(F.col("_u") * buckets).cast("int")))
-    hist = cand.groupBy("_s", "_b", "_k").agg(F.count(F.lit(1)).alias("_c"))
+    hist = drawn.groupBy("_s", "_b").agg(F.count(F.lit(1)).alias("_c")).join(staged(sizes), "_s")
     before = Window.partitionBy("_s").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    hist = hist.withColumn("_before", F.coalesce(F.sum("_c").over(before), F.lit(0)))
-    hist = staged(hist.select("_s", "_b", "_k", "_c", "_before"))
-    whole = hist.where(F.col("_before") + F.col("_c") <= F.col("_k")).select("_s", "_b")
-    edge = hist.where((F.col("_before") < F.col("_k")) & (F.col("_before") + F.col("_c") > F.col("_k"))) \
-        .select("_s", "_b", (F.col("_k") - F.col("_before")).alias("_need"))
-    kept = cand.join(whole, ["_s", "_b"], "left_semi")
+    wanted = F.col("_k") - F.coalesce(F.sum("_c").over(before), F.lit(0))
+    slices = staged(hist.select("_s", "_b", wanted.alias("_wanted")).where("_wanted > 0"))
     w = Window.partitionBy("_s", "_b").orderBy("_u", key)
-    cut = (cand.join(edge, ["_s", "_b"]).withColumn("_r", F.row_number().over(w))
-           .where(F.col("_r") <= F.col("_need")))
-    cols = fact.columns
-    return kept.select(*cols).unionByName(cut.select(*cols))
+    return (drawn.join(slices, ["_s", "_b"]).withColumn("_r", F.row_number().over(w))
+            .where(F.col("_r") <= F.col("_wanted")).select(*fact.columns))
