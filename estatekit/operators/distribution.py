@@ -47,23 +47,26 @@ def exact_median(df: DataFrame, group_cols: Sequence[str], value: str,
 
 
 def rank_desc(df: DataFrame, group_cols: Sequence[str], value: str,
-              max_rank: int | None = None, out: str = "rank") -> DataFrame:
+              max_rank: int | None = None, out: str = "rank", counted: DataFrame | None = None) -> DataFrame:
     """Rows of ``df`` with ``out`` = 1 + rows of the group with a strictly
-    larger ``value``; with ``max_rank`` only rows ranked at most that."""
-    vc = value_counts(df, group_cols, value).select(
+    larger ``value``; with ``max_rank`` only rows ranked at most that.
+
+    Here and below, ``counted`` may hold the same groups and values at less
+    cost than ``df``, for example without keys. They are counted there.
+    """
+    vc = value_counts(df if counted is None else counted, group_cols, value).select(
         *group_cols, value, (F.col("_above") + 1).alias(out))
     if max_rank is not None:
         vc = vc.where(F.col(out) <= max_rank)
-        vc = staged(vc)
-    return df.join(vc, [*group_cols, value], "inner")
+    return df.join(staged(vc), [*group_cols, value], "inner")
 
 
 def percent_rank_asc(df: DataFrame, group_cols: Sequence[str], value: str,
-                     out: str = "pct_rank") -> DataFrame:
+                     out: str = "pct_rank", counted: DataFrame | None = None) -> DataFrame:
     """Rows of ``df`` (non-NULL ``value``) with (r - 1) / (n - 1), where r is 1
     + rows of the group with a strictly smaller value; 0 for one-row groups."""
-    vc = value_counts(df, group_cols, value).select(
+    vc = value_counts(df if counted is None else counted, group_cols, value).select(
         *group_cols, value,
         F.when(F.col("_total") > 1, F.col("_below") / (F.col("_total") - 1))
         .otherwise(F.lit(0.0)).alias(out))
-    return df.join(vc, [*group_cols, value], "inner")
+    return df.join(staged(vc), [*group_cols, value], "inner")

@@ -4,6 +4,9 @@ Aggregations run as partial + final hash aggregates. Windows run over
 aggregated rows (one per group and month or year), never over raw sales, and
 per-sale ranks come from :mod:`estatekit.operators.distribution`, so no task
 has to hold a whole town's sales.
+
+Where a result names single sales, ``unkeyed`` are the same sales without
+keys. All counting is done on them, so that the sales are keyed only once.
 """
 
 from __future__ import annotations
@@ -117,11 +120,15 @@ def rolling_12m_avg_price(wide: DataFrame, months: int = 12) -> DataFrame:
         (F.sum("_sum").over(w).cast("double") / F.sum("month_sales").over(w)).alias("rolling_avg_price"))
 
 
-def top_sales_per_town_year(wide: DataFrame, k: int = 5) -> DataFrame:
+def _priced_in_town(wide: DataFrame) -> DataFrame:
+    return wide.where(F.col("town").isNotNull() & F.col("resale_price").isNotNull()).select(
+        "transaction_id", "town", "year", "resale_price")
+
+
+def top_sales_per_town_year(wide: DataFrame, unkeyed: DataFrame, k: int = 5) -> DataFrame:
     """The k most expensive sales per town and year, ties at the cut kept."""
-    rows = wide.where(F.col("town").isNotNull() & F.col("resale_price").isNotNull()).select(
-        "town", "year", "transaction_id", "resale_price")
-    ranked = rank_desc(rows, ["town", "year"], "resale_price", max_rank=k, out="price_rank")
+    ranked = rank_desc(_priced_in_town(wide), ["town", "year"], "resale_price", max_rank=k, out="price_rank",
+                       counted=_priced_in_town(unkeyed))
     return ranked.select("town", "year", "transaction_id", "resale_price",
                          F.col("price_rank").cast("int").alias("price_rank"))
 
@@ -161,11 +168,9 @@ def monthly_sales_grid(wide: DataFrame, regions: DataFrame,
                     "avg_resale_price"))
 
 
-def price_percentile_within_town(wide: DataFrame) -> DataFrame:
+def price_percentile_within_town(wide: DataFrame, unkeyed: DataFrame) -> DataFrame:
     """Each sale's percentile rank within its town and year."""
-    rows = wide.where(F.col("town").isNotNull() & F.col("resale_price").isNotNull()).select(
-        "transaction_id", "town", "year", "resale_price")
-    return percent_rank_asc(rows, ["town", "year"], "resale_price").select(
+    return percent_rank_asc(_priced_in_town(wide), ["town", "year"], "resale_price", counted=_priced_in_town(unkeyed)).select(
         "transaction_id", "town", "year", "resale_price", "pct_rank")
 
 
@@ -217,19 +222,18 @@ def area_band_price(wide: DataFrame, width: int = 10) -> DataFrame:
                 mean_as_double("resale_price").alias("avg_resale_price")))
 
 
-def price_outliers(wide: DataFrame, min_sales: int = 10, threshold: float = 3.0) -> DataFrame:
+def price_outliers(wide: DataFrame, unkeyed: DataFrame, min_sales: int = 10, threshold: float = 3.0) -> DataFrame:
     """Sales whose price per sqm is more than ``threshold`` MADs from the
     median of their town, flat type and year."""
     keys = ["town", "flat_type", "year"]
-    rows = wide.where(F.col("town").isNotNull() & F.col("flat_type").isNotNull()
-                      & F.col("price_per_sqm").isNotNull()).select(
-        "transaction_id", *keys, "price_per_sqm")
-    med = exact_median(rows, keys, "price_per_sqm", "group_median").where(
-        F.col("_total") >= min_sales).drop("_total")
-    with_med = rows.join(staged(med), keys, "inner").withColumn(
+    rows, counted = [df.where(F.col("town").isNotNull() & F.col("flat_type").isNotNull() & F.col("price_per_sqm").isNotNull())
+                     .select("transaction_id", *keys, "price_per_sqm") for df in (wide, unkeyed)]
+    med = staged(exact_median(counted, keys, "price_per_sqm", "group_median").where(
+        F.col("_total") >= min_sales).drop("_total"))
+    deviations = counted.join(med, keys, "inner").withColumn(
         "_dev", F.abs(F.col("price_per_sqm") - F.col("group_median")))
-    mad = exact_median(with_med, keys, "_dev", "_mad").drop("_total").where(F.col("_mad") > 0)
-    scored = with_med.join(staged(mad), keys, "inner").withColumn(
+    mad = staged(exact_median(deviations, keys, "_dev", "_mad").drop("_total").where(F.col("_mad") > 0))
+    scored = rows.join(med, keys, "inner").join(mad, keys, "inner").withColumn(
         "robust_z", F.try_divide(F.col("price_per_sqm") - F.col("group_median"), F.col("_mad")))
     return scored.where(F.abs("robust_z") > threshold).select(
         "transaction_id", "town", "flat_type", "year", "price_per_sqm", "group_median", "robust_z")
