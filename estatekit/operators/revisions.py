@@ -86,7 +86,8 @@ def sale_corrections(raw: DataFrame) -> DataFrame:
     new = (rows.select(F.col("landed_on").alias("corrected_on"), F.lit(False).alias("old"), *values)
            .join(days, "corrected_on", "left_semi"))
     side = lambda is_old, c: F.when(F.col("old") == is_old, F.col(c))
-    return (old.unionByName(new).groupBy("corrected_on", *SALE_COLUMNS)
+    # Few rows are of one sale, so summing them before they meet would only fill the memory of the scan.
+    return (old.unionByName(new).repartition("corrected_on", *SALE_COLUMNS).groupBy("corrected_on", *SALE_COLUMNS)
             .agg(F.count_if(F.col("old")).alias("old_rows"), F.count_if(~F.col("old")).alias("new_rows"),
                  mean_as_double(side(True, "resale_price")).alias("old_price"),
                  mean_as_double(side(False, "resale_price")).alias("new_price"),
