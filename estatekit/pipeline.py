@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatekit.operators import load
-from estatekit.operators.keys import key_rows, key_snapshot
+from estatekit.operators.keys import key_rows, key_snapshot_by_date
 from estatekit.plans import mart
 from estatekit.schemas import KEYED_COLUMNS
 from estatekit.sources import landed
@@ -35,9 +35,10 @@ def refresh_mart(spark: SparkSession, namespace: str, town_seed_path: str, store
 
     A table of raw sale rows is keyed on the way, as one snapshot."""
     history = read_source(spark, history_name, namespace)
-    history = history.select(*KEYED_COLUMNS) if "unique_id" in history.columns else key_snapshot(history)
+    raw = "unique_id" not in history.columns
+    history = key_snapshot_by_date(history) if raw else history.select(*KEYED_COLUMNS)
     return mart.build_mart(spark, history, load_town_seed(spark, town_seed_path),
-                           load_storey_seed(spark, storey_seed_path), out_dir, as_of=as_of)
+                           load_storey_seed(spark, storey_seed_path), out_dir, as_of=as_of, in_order=raw)
 
 
 def csv_files_in_order(spark: SparkSession, folder: str) -> list[str]:

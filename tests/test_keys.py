@@ -1,9 +1,11 @@
 """Laws of the keying: row count kept, keys unique and independent of layout,
 and copies of a row numbered without gaps however many there are."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from estatekit import jobs
+from estatekit.functions.columns import month_date
 from estatekit.operators import keys
 from estatekit.operators.keys import key_rows, key_snapshot
 from estatekit.schemas import RAW_COLUMNS, RAW_SCHEMA
@@ -73,6 +75,22 @@ def test_ranges_are_written_out_across_chunks(spark, monkeypatch):
     assert got == [("a", i) for i in range(1, 51)] + [("b", 3)]
 
 
+@pytest.mark.parametrize("chunk", [100_000, 7])
+def test_rows_keyed_by_date_lie_in_order(spark, monkeypatch, chunk):
+    monkeypatch.setattr(keys, "CHUNK_ROWS", chunk)
+    # Made-up months and towns; those with separators share fingerprints with others.
+    texts = [(f"20{17 + i % 9}-{1 + i % 12:02}", "A") for i in range(300)] + [("2018-3", "A")] * 40 + [
+        (None, "A"), ("", "A"), ("2017-01|A", "B"), ("2017-01", "A|B"), ("2017-01", "A|B")]
+    raw = spark.createDataFrame([tuple({**BASE, "month": m, "town": t}[c] for c in RAW_COLUMNS) for m, t in texts], RAW_SCHEMA)
+    by_date = keys.key_snapshot_by_date(raw)
+    if chunk > 40:
+        assert by_date._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert sorted(map(repr, by_date.collect())) == sorted(map(repr, key_snapshot(raw).collect()))
+    tasks = (by_date.select(F.spark_partition_id().alias("task"), month_date().alias("date")).where("date is not null")
+             .groupBy("task").agg(F.min("date").alias("first"), F.max("date").alias("last")).orderBy("task").collect())
+    assert all(a["last"] <= b["first"] for a, b in zip(tasks, tasks[1:]))
+
+
 def test_reports_need_no_shuffle_for_keys(spark, data_root):
     keyless = jobs.history(spark, f"{data_root}/odd", keyed=False)
     keyed = jobs.history(spark, f"{data_root}/odd")
