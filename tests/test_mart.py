@@ -21,3 +21,4 @@ def test_export_replaces_the_folder(spark, data_root, workdir):
     twice = sorted(mart.export_fact_by_month(fact, path).collect())
     assert once == twice
     assert sum(r.row_count for r in twice) == fact.count()
+    assert sorted(jobs.export_fact_by_month_job(spark, f"{data_root}/sf0.001").collect()) == once
