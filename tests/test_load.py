@@ -116,6 +116,16 @@ def test_mirror_equals_latest_file(spark, data_root, workdir):
     assert again.count() == mirror.count()
 
 
+def test_mirror_never_broadcasts_a_snapshot(spark, workdir, monkeypatch):
+    plans, replace = [], load.replace_table
+    monkeypatch.setattr(load, "replace_table", lambda df, path: plans.append(
+        df._jdf.queryExecution().executedPlan().toString()) or replace(df, path))
+    for rows in ([B, B, C], [B, C, C2]):
+        mirror = load.apply_snapshot_to_mirror(spark, workdir, "001", key_snapshot(spark.createDataFrame(rows, RAW_SCHEMA)))
+        assert sorted(mirror.collect()) == sorted(key_snapshot(spark.createDataFrame(rows, RAW_SCHEMA)).collect())
+    assert "SortMergeJoin" in plans[1] and "Broadcast" not in plans[1]
+
+
 def test_land_snapshot_files_replaces(spark, data_root, workdir):
     lines = jobs.lines(spark, f"{data_root}/sf0.001")
     first = landed.land_snapshot_files(lines, f"{workdir}/landed").collect()
