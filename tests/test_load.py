@@ -8,7 +8,9 @@ from estatekit.operators import load
 from estatekit.operators.filediff import snapshot_file_diff
 from estatekit.operators.keys import key_snapshot
 from estatekit.schemas import RAW_COLUMNS, RAW_SCHEMA
+from estatekit.session import shared_dir
 from estatekit.sources import landed
+from estatekit.sources.tables import folders
 from test_columns import BASE
 
 B = tuple(BASE[c] for c in RAW_COLUMNS)
@@ -126,6 +128,19 @@ def test_mirror_never_broadcasts_a_snapshot(spark, workdir, monkeypatch):
     assert "SortMergeJoin" in plans[1] and "Broadcast" not in plans[1]
 
 
+def test_new_rows_are_written_once(spark, workdir):
+    """They go straight into history, without a copy beside it, and come back as they were."""
+    kept = f"{shared_dir(spark)}/estatekit"
+    before = folders(spark, kept)
+    # Made-up values: no area, a fraction, a missing and an odd text.
+    odd = [tuple({**BASE, **change}[c] for c in RAW_COLUMNS) for change in (
+        {"floor_area_sqm": "x"}, {"floor_area_sqm": "0.1", "resale_price": "0"}, {"town": None}, {"town": "a|b\x01n"})]
+    keyed = key_snapshot(spark.createDataFrame([B, B, *odd], RAW_SCHEMA))
+    assert load.merge_insert_only(spark, f"{workdir}/history", keyed, "first") == 6
+    assert sorted(map(repr, load.read_history(spark, f"{workdir}/history").collect())) == sorted(map(repr, keyed.collect()))
+    assert folders(spark, kept) == before
+
+
 def test_land_snapshot_files_replaces(spark, data_root, workdir):
     lines = jobs.lines(spark, f"{data_root}/sf0.001")
     first = landed.land_snapshot_files(lines, f"{workdir}/landed").collect()
