@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatekit.functions.columns import fingerprint, lenient_numeric, month_date
+from estatekit.operators.keys import split_repeated
 from estatekit.oracles.sql import _PEAKS, FINGERPRINT, MONTH_DATE
 
 TEXTS = ["town", "flat_type", "block", "street_name", "storey_range", "flat_model", "remaining_lease"]
@@ -31,6 +32,7 @@ def history_by_value(raw: DataFrame, first_day: str = "2025-01-02", last_day: st
 
     Both are peaks of running sums, over the group and over each of its
     fingerprints. Rows are summed per fingerprint and day before they meet.
+    Most sales are the only ones of their group, which needs no sums.
     """
     first, last = (F.lit(dt.date.fromisoformat(d)) for d in (first_day, last_day))
     year = F.col("lease_commence_date").try_cast("double")
@@ -39,6 +41,9 @@ def history_by_value(raw: DataFrame, first_day: str = "2025-01-02", last_day: st
               "lease_commence_date": F.when(year == F.floor(year), year.try_cast("bigint"))}
     start = F.greatest("landed_on", first)
     rows = raw.where((F.col("landed_on") <= last) & (F.col("withdrawn_on").isNull() | (F.col("withdrawn_on") > start)))
+    alone, rows = split_repeated(rows, ["landed_on", "withdrawn_on"], F.xxhash64(*[values[c] for c in VALUES if c != "floor_area_sqm"]))
+    one = F.lit(1).cast("bigint")
+    alone = alone.select(*[values[c].alias(c) for c in VALUES], one.alias("sales"), one.alias("history_rows"))
     events = F.array(F.struct(start.alias("day"), F.lit(1).alias("delta")),
                      F.struct(F.col("withdrawn_on").alias("day"), F.lit(-1).alias("delta")))
     changes = (rows.select(*[values[c].alias(c) for c in VALUES], fingerprint().alias("written"), F.explode(events).alias("e"))
@@ -47,10 +52,11 @@ def history_by_value(raw: DataFrame, first_day: str = "2025-01-02", last_day: st
     # Rows of one day count together, so the window is a range of days.
     days = F.datediff("day", first)
     so_far = lambda *group: Window.partitionBy(*group).orderBy(days).rangeBetween(Window.unboundedPreceding, 0)
-    return (changes.withColumn("of_value", F.sum("delta").over(so_far(*VALUES)))
+    peaks = (changes.withColumn("of_value", F.sum("delta").over(so_far(*VALUES)))
             .withColumn("as_written", F.sum("delta").over(so_far(*VALUES, "written")))
             .groupBy(*VALUES, "written").agg(F.max("of_value").alias("of_value"), F.max("as_written").alias("as_written"))
             .groupBy(*VALUES).agg(F.max("of_value").alias("sales"), F.sum("as_written").alias("history_rows")))
+    return alone.unionByName(peaks)
 
 
 _TEXT_VALUES = ", ".join(f"nullif(upper(trim({c}, ' ')), '') AS {c}" for c in TEXTS)

@@ -5,8 +5,9 @@ import datetime as dt
 import pytest
 
 from estatekit import jobs
-from estatekit.operators import replay, snapshots
+from estatekit.operators import keys, replay, snapshots
 from estatekit.operators.revisions import sale_corrections
+from estatekit.operators.values import history_by_value
 from estatekit.plans import models
 
 
@@ -68,3 +69,11 @@ def test_sales_meet_before_they_are_grouped(spark, data_root):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert plan.count("Exchange hashpartitioning") == 1
         assert plan.rindex("HashAggregate") < plan.index("Exchange hashpartitioning")
+
+
+def test_single_sales_need_no_sums(spark, data_root, monkeypatch):
+    summed, staged = [], keys.staged
+    monkeypatch.setattr(keys, "staged", lambda df: summed.append(staged(df)) or summed[-1])
+    raw = jobs.raw_sales(spark, f"{data_root}/sf0.001")
+    found = history_by_value(raw)
+    assert len(summed) == 1 and summed[0].count() < raw.count() / 2 < found.count()
