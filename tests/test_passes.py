@@ -9,6 +9,8 @@ from estatekit.operators import keys, replay, snapshots
 from estatekit.operators.revisions import sale_corrections
 from estatekit.operators.values import history_by_value
 from estatekit.plans import models
+from estatekit.schemas import RAW_COLUMNS
+from estatekit.streaming import jobs as streams
 
 
 @pytest.fixture
@@ -77,3 +79,15 @@ def test_single_sales_need_no_sums(spark, data_root, monkeypatch):
     raw = jobs.raw_sales(spark, f"{data_root}/sf0.001")
     found = history_by_value(raw)
     assert len(summed) == 1 and summed[0].count() < raw.count() / 2 < found.count()
+
+
+def test_few_copies_are_numbered_where_they_are(spark, data_root, workdir, monkeypatch):
+    dealt, numbered = [], streams.numbered_rows
+    monkeypatch.setattr(streams, "numbered_rows", lambda df, *args: dealt.append(df.count()) or numbered(df, *args))
+    raw = jobs.raw_sales(spark, f"{data_root}/sf0.001").where("withdrawn_on is null")
+    changes = raw.selectExpr(*RAW_COLUMNS, "landed_on AS day", "1 AS delta")
+    changes.write.parquet(f"{workdir}/arrivals")
+    streams.new_keys_per_day(spark.readStream.schema(changes.schema).parquet(f"{workdir}/arrivals"), workdir, f"{workdir}/checkpoint")
+    assert dealt == [0]
+    stored = streams.read_stream_history(spark, workdir).collect()
+    assert sorted(map(repr, stored)) == sorted(map(repr, keys.key_snapshot(raw).collect()))
