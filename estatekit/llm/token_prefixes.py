@@ -17,7 +17,7 @@ from __future__ import annotations
 import json
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import accumulate
 from operator import sub
@@ -33,10 +33,28 @@ from tokenizers import Tokenizer
 LATER = 1 << 60
 # Texts of about this many characters in all travel back to Spark together.
 SLICE_CHARS = 1 << 20
-# What a worker remembers, to save time only: short words, and the beginnings of pieces up to a length.
-WORDS_KEPT, BEGINNINGS_KEPT, SHORT = 1 << 18, 1 << 20, 32
+# What a worker remembers, to save time only: short words, their pieces, and the beginnings of pieces up to a length.
+WORDS_KEPT, PIECES_KEPT, BEGINNINGS_KEPT, SHORT = 1 << 19, 1 << 19, 1 << 20, 32
 # Up to here, Unicode no longer changes what is a letter or a digit.
 SETTLED = "\u024f"
+# Up to there, Python lowers letters and finds white space as the tokenizers do, but for four control characters.
+UNUSUAL = regex.compile(r"[\x1c-\x1f\u0250-\U0010ffff]")
+
+
+class Remembered(dict):
+    """Results of ``work`` by text. Long texts are worked out each time; when full, it starts anew."""
+
+    def __init__(self, work: Callable[[str], bytes], size: int):
+        super().__init__()
+        self.work, self.size = work, size
+
+    def __missing__(self, text: str) -> bytes:
+        result = self.work(text)
+        if len(text) <= SHORT:
+            if len(self) >= self.size:
+                self.clear()
+            self[text] = result
+        return result
 
 
 class PrefixCounter:
@@ -49,12 +67,17 @@ class PrefixCounter:
             model = json.load(file)
         self.tokenizer = Tokenizer.from_file(path)
         self.pieces = regex.compile(model["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        self.usual = [n["type"] for n in model["normalizer"]["normalizers"]] == ["NFC", "Replace", "Lowercase"]
         end = model["model"]["end_of_word_suffix"]
         vocabulary = set(model["model"]["vocab"])
         # For each text of a token: the token inside a word and the one at its end, where they exist.
         self.tokens = {text: tuple(t if t in vocabulary else None for t in (text, text + end))
                        for text in {t.removesuffix(end) for t in vocabulary}}
-        self.longest = max(map(len, self.tokens))
+        # For each beginning of a token: the tokens that it ends with, longest first, each with its length.
+        self.endings: dict[str, tuple] = {"": ()}
+        for text in sorted({t[:end] for t in self.tokens for end in range(1, len(t) + 1)}, key=len):
+            whole = ((len(text), *self.tokens[text]),) if text in self.tokens else ()
+            self.endings[text] = whole + self.endings[self._token_begun(text[1:])]
         self.specials = [t["content"] for t in model["added_tokens"]]
         merges = [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["model"]["merges"]]
         self.rank = {pair: i for i, pair in enumerate(merges)}
@@ -62,7 +85,8 @@ class PrefixCounter:
         self.beginnings: dict[str, tuple] = {}
         self.edge = lru_cache(maxsize=1 << 17)(self._edge)
         self.follows = lru_cache(maxsize=1 << 20)(self._follows)
-        self.word_steps = lru_cache(maxsize=WORDS_KEPT)(self._word_steps)
+        self.piece_steps = Remembered(self._piece_steps, PIECES_KEPT)
+        self.word_steps = Remembered(self._word_steps, WORDS_KEPT)
         self.bytes_of = lru_cache(maxsize=1 << 16)(self._bytes_of)
 
     def _edge(self, token: str, side: int) -> list[tuple[str, int]]:
@@ -82,37 +106,42 @@ class PrefixCounter:
         return not any(merge < until and merge <= end for a, until in self.edge(first, 1) for b, end in self.edge(second, 0)
                        if (merge := self.rank.get((a, b))) is not None)
 
+    def _token_begun(self, text: str) -> str:
+        """The longest end of ``text`` that a token begins with."""
+        while text not in self.endings:
+            text = text[1:]
+        return text
+
     def piece_counts(self, piece: str) -> list[int]:
         """Tokens of every prefix of a piece (one character a byte), each ended as a word."""
         if len(self.beginnings) > BEGINNINGS_KEPT:
             self.beginnings.clear()
-        states = [("", 0, 0)]
-        for end in range(1, len(piece) + 1):
+        states = [("", 0, 0, "")]
+        for end, letter in enumerate(piece, 1):
             if end > SHORT:
-                states.append(self._extended(piece, end, states))
+                states.append(self._extended(letter, states))
                 continue
             beginning = piece[:end]
             state = self.beginnings.get(beginning)
             if state is None:
-                state = self.beginnings[beginning] = self._extended(piece, end, states)
+                state = self.beginnings[beginning] = self._extended(letter, states)
             states.append(state)
-        return [ended for _, _, ended in states[1:]]
+        return [state[2] for state in states[1:]]
 
-    def _extended(self, piece: str, end: int, states: list[tuple]) -> tuple[str, int, int]:
-        """For the prefix up to ``end``: its last token and their number if the word goes on, and their number if not."""
+    def _extended(self, letter: str, states: list[tuple]) -> tuple[str, int, int, str]:
+        """For the prefix that is one letter longer than the last of ``states``: its last token and their number if the
+        word goes on, their number if not, and the longest end of it that a token begins with."""
         last, inside, ended = None, 0, 0
-        for start in range(max(0, end - self.longest), end):
-            found = self.tokens.get(piece[start:end])
-            if found:
-                before, count, _ = states[start]
-                within, final = found
-                if last is None and within and (not start or self.follows(before, within)):
-                    last, inside = within, count + 1
-                if not ended and final and (not start or self.follows(before, final)):
-                    ended = count + 1
-                if ended and last is not None:
-                    break
-        return last, inside, ended
+        begun = self._token_begun(states[-1][3] + letter)
+        for length, within, final in self.endings[begun]:
+            before, count = states[-length][:2]
+            if last is None and within and (not before or self.follows(before, within)):
+                last, inside = within, count + 1
+            if not ended and final and (not before or self.follows(before, final)):
+                ended = count + 1
+            if ended and last is not None:
+                break
+        return last, inside, ended, begun
 
     def _bytes_of(self, char: str) -> str:
         """The bytes of a character, as the tokenizer writes them."""
@@ -124,22 +153,28 @@ class PrefixCounter:
             return self.pieces(word)
         return [word[start:end] for _, (start, end) in self.tokenizer.pre_tokenizer.pre_tokenize_str(word)]
 
+    def _piece_steps(self, piece: str) -> bytes:
+        """By how much the token count changes with each character of ``piece`` (32-bit numbers)."""
+        if piece.isascii() and piece.isprintable():
+            counts = self.piece_counts(piece)
+        else:
+            chars = [self.bytes_of(c) for c in piece]
+            of_bytes = self.piece_counts("".join(chars))
+            counts = [of_bytes[end - 1] for end in accumulate(map(len, chars))]
+        if len(piece) == 3 and piece[0] == "'" and piece[1:].isalpha():
+            # Cut after its first letter, a short form such as 're is an apostrophe and a letter.
+            counts = [counts[0], counts[0] + self.piece_counts(piece[1])[0], counts[2]]
+        return array("i", map(sub, counts, [0, *counts])).tobytes()
+
     def _word_steps(self, word: str) -> bytes:
-        """By how much the token count changes with each character of ``word``, which holds no white space (32-bit numbers)."""
-        counts, before = [0], 0
-        for piece in self._split(word) if word else ():
-            if piece.isascii() and piece.isprintable():
-                of_chars = self.piece_counts(piece)
-            else:
-                chars = [self.bytes_of(c) for c in piece]
-                of_bytes = self.piece_counts("".join(chars))
-                of_chars = [of_bytes[end - 1] for end in accumulate(map(len, chars))]
-            if len(piece) == 3 and piece[0] == "'" and piece[1:].isalpha():
-                # Cut after its first letter, a short form such as 're is an apostrophe and a letter.
-                of_chars = [of_chars[0], of_chars[0] + self.piece_counts(piece[1])[0], of_chars[2]]
-            counts += [before + n for n in of_chars]
-            before = counts[-1]
-        return array("i", map(sub, counts[1:], counts)).tobytes()
+        """The same for ``word``, which holds no white space."""
+        return b"".join([self.piece_steps[piece] for piece in self._split(word)]) if word else b""
+
+    def normalized(self, text: str) -> str:
+        """``text`` as the tokenizer's normalizer writes it, which takes long itself."""
+        if not self.usual or UNUSUAL.search(text):
+            return self.tokenizer.normalizer.normalize_str(text)
+        return " ".join(f"x{text}x".split())[1:-1].lower()
 
     def read(self, text: str) -> tuple[str, np.ndarray]:
         """``text`` as the tokenizer reads it, and the number of tokens of its first 1, 2, ... characters."""
@@ -152,9 +187,9 @@ class PrefixCounter:
                 steps.append(array("i", map(sub, counts[1:], counts)).tobytes())
                 last = ""
             else:
-                part = self.tokenizer.normalizer.normalize_str(part)
+                part = self.normalized(part)
                 words = part.split(" ")
-                steps.append(SPACE.join([self.word_steps(w) if len(w) <= SHORT else self._word_steps(w) for w in words]))
+                steps.append(SPACE.join(map(self.word_steps.__getitem__, words)))
                 last = words[-1]
             read.append(part)
         return "".join(read), np.cumsum(np.frombuffer(b"".join(steps), np.int32), dtype=np.int32)

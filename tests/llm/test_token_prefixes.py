@@ -27,6 +27,29 @@ def test_every_prefix_counts_as_if_encoded_alone():
         assert _count(library, text) == (counts[-1] if len(counts) else 0), text
 
 
+def test_new_letters_try_only_tokens_that_end_there():
+    counter, library = token_prefixes.PrefixCounter(PATH), Tokenizer.from_file(PATH)
+    tried = []
+
+    class Watched(dict):
+        def get(self, key, default=None):
+            tried.append(key)
+            return super().get(key, default)
+
+    counter.tokens = Watched(counter.tokens)
+    # Invented words, so that each has letters not seen before.
+    text = "onedstou leoletrean thtionhaor pfheitver érétionat waseringwhhe %%%*** 'rendeden"
+    assert counter.read(text)[1][-1] == _count(library, text)
+    assert len(tried) <= 2 * len(text)
+
+
+def test_letters_and_white_space_are_normalized_as_by_the_library():
+    counter = token_prefixes.PrefixCounter(PATH)
+    for code in range(0x3000):
+        for text in (chr(code), f"{chr(code)} Ab", f"A{chr(code)}{chr(code)}B ", f" \n{chr(code)}"):
+            assert counter.normalized(text) == counter.tokenizer.normalizer.normalize_str(text), (code, text)
+
+
 def test_documents_keep_their_columns_and_can_be_cut(spark):
     library = Tokenizer.from_file(PATH)
     texts = [None, "", "Hello  world, it's me", "Hello  world, it's me", "x" * 50_000, "wor ld " * 40_000]
