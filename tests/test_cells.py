@@ -1,6 +1,7 @@
 """Report cells kept by day, and the fact stored for two filters."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from compare import diff, duck, rows_of_duck, rows_of_spark
 from estatekit import jobs
 from estatekit.operators.snapshots import replayed_history
+from estatekit.operators import keys
 from estatekit.plans import cells, clustering, mart, reports
 from estatekit.sources.tables import read_table
 
@@ -51,3 +53,23 @@ def test_either_filter_reads_a_small_part_of_the_fact(spark, data_root, workdir,
         of_slicer = [r for r in rows if r.slicer == slicer]
         assert all(r.sales_to_read >= r.sales for r in of_slicer)
         assert sum(r.sales_to_read for r in of_slicer) <= 1.5 * sum(r.sales for r in of_slicer)
+
+
+@pytest.mark.parametrize("folder, chunk", [("sf0.001", 100_000), ("odd", 100_000), ("odd", 1)])
+def test_sales_are_keyed_in_the_file_that_holds_them(spark, data_root, workdir, monkeypatch, folder, chunk):
+    monkeypatch.setattr(keys, "CHUNK_ROWS", chunk)
+    data_dir = f"{data_root}/{folder}"
+    keyed = clustering.key_for_files(jobs.raw_sales(spark, data_dir), jobs.MART_AS_OF)
+    sales = mart.fact_resale(mart.stage_resale(keyed, "part"), *jobs.dims(spark, data_dir), jobs.MART_AS_OF, keep=["part"])
+    if chunk > 1:
+        # Sales move once, to be numbered, and are stored from there.
+        plan = keyed._jdf.queryExecution().executedPlan().toString()
+        assert len(re.findall(r"(?<!Broadcast)Exchange ", plan)) == 1, plan
+    stored = clustering.store_clustered(sales, None, workdir)
+    fact = jobs.fact(spark, data_dir)
+    assert diff(rows_of_spark(stored, fact.columns), rows_of_spark(fact, fact.columns)) is None
+    assert stored.selectExpr("_metadata.file_path").distinct().count() <= 100
+    rows = clustering.rows_to_read(stored).collect()
+    for slicer in clustering.SLICERS:
+        of_slicer = [r for r in rows if r.slicer == slicer]
+        assert sum(r.sales_to_read for r in of_slicer) <= 1.5 * sum(r.sales for r in of_slicer)
